@@ -34,9 +34,11 @@ def decode_messages(feed: DataFrame) -> DataFrame:
         F.col("timestamp").alias("kafka_timestamp"),
         decoded_text(F.col("value")).alias("payload"),
     )
-    parsed = with_text.withColumn(
-        "_json", F.from_json("payload", _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    )
+    # The parse runs in a generator of one element: filters on the parsed fields cannot be
+    # pushed below a generator, so the JSON is parsed once per message, not once for the
+    # validity filter and again for the projection.
+    parsed_json = F.from_json("payload", _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    parsed = with_text.select("*", F.explode(F.array(parsed_json)).alias("_json"))
     json_ok = F.col("_json").isNotNull() & F.col(f"_json.{_CORRUPT}").isNull()
     return parsed.select(
         "partition",
