@@ -87,3 +87,13 @@ def daily_goal_alerts(spark: SparkSession, lake_dir: str) -> DataFrame:
     messages = spark.read.parquet(paths.alerts)
     alert = F.from_json(F.col("value").cast("string"), "Id string, ActivityDate date, TotalSteps int")
     return messages.select(alert.alias("a")).select("a.*")
+
+
+def kpi_append_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """KPIs appended from the clean layer without aggregation state, after streaming the whole feed."""
+    paths = MedallionPaths(work_folder(spark, "kpi-append"))
+    _bronze(spark, lake_dir, paths)
+    _silver(spark, paths)
+    silver = layers.read_layer(spark, paths.silver, SILVER)
+    await_all(spark, [layers.start_gold_append(silver, paths.gold, paths.checkpoint("gold"))])
+    return spark.read.schema(GOLD).parquet(paths.gold)
