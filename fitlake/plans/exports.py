@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitlake.operators import exports, mart, profiles
 from fitlake.plans import inputs
-from fitlake.schemas import ACTIVITY_TYPED
+from fitlake.schemas import ACTIVITY_TYPED, MART
 from fitlake.session import work_folder
 from fitlake.sources import exports as export_sources
-from fitlake.sources.sinks import export_csv
+from fitlake.sources.sinks import export_csv, read_exported_csv
 
 log = logging.getLogger(__name__)
 
@@ -58,10 +58,11 @@ def build_wellness_mart(
     with_sleep: bool = True,
     cap: float | None = None,
 ) -> DataFrame:
-    """Build the mart from the exports and write it as CSV with a header.
+    """Build the mart from the exports, write it as CSV with a header, and return what was written.
 
     A missing activity export fails the job; a missing sleep export counts as empty.
-    Earlier output in `output_dir` is replaced and the rows written are logged.
+    Earlier output in `output_dir` is replaced and the rows written are logged. The
+    returned table reads the export back, so the mart is computed once.
     """
     activity = inputs.activity_typed(spark, lake_dir)
     sleep = inputs.sleep_totals(spark, lake_dir) if with_sleep else None
@@ -69,7 +70,7 @@ def build_wellness_mart(
     target = output_dir or work_folder(spark, "wellness-mart")
     rows = export_csv(result, target)
     log.info("wellness mart: %d rows written to %s", rows, target)
-    return result
+    return read_exported_csv(spark, target, MART)
 
 
 def wellness_mart(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -91,8 +92,10 @@ def wellness_mart_from_clean(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The mart built from the clean feed rows instead of the raw export."""
     clean = inputs.clean_rows(spark, lake_dir).select(*ACTIVITY_TYPED.fieldNames())
     result = mart.wellness_mart(clean, inputs.sleep_totals(spark, lake_dir))
-    export_csv(result, work_folder(spark, "wellness-mart-clean"))
-    return result
+    target = work_folder(spark, "wellness-mart-clean")
+    rows = export_csv(result, target)
+    log.info("wellness mart from clean rows: %d rows written to %s", rows, target)
+    return read_exported_csv(spark, target, MART)
 
 
 def wellness_score_variants(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ import pytest
 
 from fitlake.operators import exports, mart, profiles
 from fitlake.sources.exports import activity_export_csv, sleep_export_csv
-from fitlake.sources.sinks import export_csv
+from fitlake.schemas import MART
+from fitlake.sources.sinks import export_csv, read_exported_csv
 from tests.builders import activity_frame, activity_record, sleep_frame
 
 SLEEP = [
@@ -140,6 +141,14 @@ def test_csv_round_trip_and_missing_inputs(spark, scratch):
     assert sleep_export_csv(spark, f"{scratch}/absent.csv").count() == 0
 
 
+def test_csv_export_keeps_exact_text(spark, scratch):
+    lines = [activity_record(" 7 ", "3/4/2024", "10"), activity_record("", "3/4/2024", "10"), activity_record("8", "3/4/2024", "10", calories="Infinity")]
+    built = mart.wellness_mart(exports.type_activity(activity_frame(spark, lines)), None)
+    export_csv(built, f"{scratch}/m")
+    back = read_exported_csv(spark, f"{scratch}/m", MART)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, built.collect()))
+
+
 def test_csv_export_reads_by_header_name(spark, scratch):
     path = f"{scratch}/activity.csv"
     with open(path, "w") as f:
