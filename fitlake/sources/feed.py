@@ -13,23 +13,9 @@ from fitlake.schemas import FEED_ENVELOPE
 from fitlake.sources import lake
 
 
-def spread_coarse_input(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread an input whose scan yields fewer splits than the cluster has cores.
-
-    A feed archived as a few large Parquet row groups scans in a few tasks, and decoding
-    (the costly step) would run on that many cores. Only then are the raw rows spread
-    round-robin over the default parallelism; an input already split wider, as any large
-    lake is, is returned unchanged and adds no shuffle.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def feed_batch(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The archived feed of a lake folder."""
-    return spread_coarse_input(spark, lake.read_table(spark, lake_dir, lake.FEED_TABLE, FEED_ENVELOPE))
+    return lake.spread_coarse_input(spark, lake.read_table(spark, lake_dir, lake.FEED_TABLE, FEED_ENVELOPE))
 
 
 def envelope_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
