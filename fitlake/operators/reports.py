@@ -123,3 +123,52 @@ def segment_daily_trend(mart: DataFrame) -> DataFrame:
             F.avg("WellnessScore").alias("mean_wellness_score"),
         )
     )
+
+
+def goal_streaks(clean: DataFrame, goal: int = HIGH_STEPS) -> DataFrame:
+    """Per user: days reaching the step goal, their runs of consecutive days, the longest and the latest run.
+
+    Consecutive goal days share `day - rank` (gaps and islands). The rank is a window per
+    user over the user's goal days, at most one row per calendar day, so a window holds
+    the user's calendar span, not the user's message volume. Users without a goal day
+    have zero counts and null run dates.
+    """
+    goal_days = clean.where(F.col("TotalSteps") >= goal).select("Id", "ActivityDate")
+    rank = F.row_number().over(Window.partitionBy("Id").orderBy("ActivityDate"))
+    islands = goal_days.withColumn("_island", F.date_sub(F.col("ActivityDate"), rank))
+    runs = islands.groupBy("Id", "_island").agg(
+        F.count(F.lit(1)).alias("_length"), F.max("ActivityDate").alias("_end")
+    )
+    per_user = runs.groupBy("Id").agg(
+        F.sum("_length").alias("goal_days"),
+        F.count(F.lit(1)).alias("streaks"),
+        F.max("_length").alias("longest_streak"),
+        F.max(F.struct(F.col("_end"), F.col("_length"))).alias("_latest"),
+    )
+    users = clean.select("Id").distinct()
+    joined = users.join(per_user, "Id", "left")
+    return joined.select(
+        "Id",
+        F.coalesce(F.col("goal_days"), F.lit(0).cast("bigint")).alias("goal_days"),
+        F.coalesce(F.col("streaks"), F.lit(0).cast("bigint")).alias("streaks"),
+        F.coalesce(F.col("longest_streak"), F.lit(0).cast("bigint")).alias("longest_streak"),
+        F.coalesce(F.col("_latest._length"), F.lit(0).cast("bigint")).alias("latest_streak"),
+        F.col("_latest._end").alias("latest_streak_end"),
+    )
+
+
+def sleep_next_day_activity(sleep_totals: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per user: nights followed by a clean day, and how minutes asleep relate to the next day's steps.
+
+    A night is the sleep total of day d; it pairs with the clean row of day d + 1. Both
+    inputs are unique on user and day, so the equi-join pairs each night once.
+    """
+    nights = sleep_totals.select("Id", F.col("ActivityDate").alias("_night"), "TotalMinutesAsleep")
+    days = clean.select("Id", F.date_sub(F.col("ActivityDate"), 1).alias("_night"), "TotalSteps")
+    pairs = nights.join(days, ["Id", "_night"])
+    return pairs.groupBy("Id").agg(
+        F.count(F.lit(1)).alias("nights"),
+        _pearson("TotalMinutesAsleep", "TotalSteps").alias("correlation"),
+        F.avg("TotalMinutesAsleep").alias("mean_minutes_asleep"),
+        F.avg("TotalSteps").alias("mean_next_day_steps"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitlake.functions.messages import json_message, send_time_text
 from fitlake.operators import dedup, feed, feed_quality, kpis
 from fitlake.plans import inputs
-from fitlake.schemas import ACTIVITY_FIELDS, GOLD
+from fitlake.schemas import ACTIVITY_FIELDS, FEED_TYPED, GOLD, REJECTS
 from fitlake.session import work_folder
 from fitlake.sources import exports as export_sources
 from fitlake.sources.feed import feed_batch
@@ -20,18 +20,28 @@ def valid_activity_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
     return inputs.valid_feed_rows(spark, lake_dir)
 
 
-def rejected_activity_rows(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The quarantine of invalid feed messages, written as a Parquet table beside the clean layer."""
-    target = output_dir or work_folder(spark, "quarantine")
+def write_quarantine(spark: SparkSession, lake_dir: str, layers_root: str) -> DataFrame:
+    """Write the quarantine of invalid messages to `<layers_root>/quarantine`, beside the clean layer."""
+    target = f"{layers_root}/quarantine"
     feed.rejected_rows(feed_batch(spark, lake_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(REJECTS).parquet(target)
 
 
-def dedup_user_day(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The batch clean layer, one winner per user and day, written as a Parquet table."""
-    target = output_dir or work_folder(spark, "clean")
+def write_clean_layer(spark: SparkSession, lake_dir: str, layers_root: str) -> DataFrame:
+    """Write the batch clean layer, one winner per user and day, to `<layers_root>/clean`."""
+    target = f"{layers_root}/clean"
     inputs.clean_rows(spark, lake_dir).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(FEED_TYPED).parquet(target)
+
+
+def rejected_activity_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The quarantine of invalid feed messages, with the first failed check and the payload."""
+    return write_quarantine(spark, lake_dir, work_folder(spark, "batch-layers"))
+
+
+def dedup_user_day(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The batch clean layer: one valid row per user and day, the earliest message winning."""
+    return write_clean_layer(spark, lake_dir, work_folder(spark, "batch-layers"))
 
 
 def daily_kpis_batch(spark: SparkSession, lake_dir: str) -> DataFrame:

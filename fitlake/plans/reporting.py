@@ -32,3 +32,13 @@ def segment_daily_trend(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per day and step segment: users, rows, mean steps and mean mart score."""
     activity = inputs.activity_typed(spark, lake_dir)
     return reports.segment_daily_trend(mart.wellness_mart(activity, inputs.sleep_totals(spark, lake_dir)))
+
+
+def user_goal_streaks(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per user: clean days at 10,000 steps or more, runs of consecutive such days, longest and latest run."""
+    return reports.goal_streaks(inputs.clean_rows(spark, lake_dir))
+
+
+def sleep_next_day_activity(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per user: nights with a next clean day, correlation of minutes asleep with next-day steps, and means."""
+    return reports.sleep_next_day_activity(inputs.sleep_totals(spark, lake_dir), inputs.clean_rows(spark, lake_dir))
