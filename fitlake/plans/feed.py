@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,27 +74,30 @@ def feed_unknown_fields(spark: SparkSession, lake_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Row counts of the feed, raw, valid, rejected, clean and KPI layers.
 
-    Feed, raw, valid and rejected counts come from one pass over the classified feed;
-    clean and KPI counts from the deduplicated layer.
+    The feed count reads no columns; raw, valid and rejected counts come from one pass
+    over the decoded, classified messages; clean and KPI counts from the deduplicated layer.
     """
-    classified = feed.classify_messages(feed_batch(spark, lake_dir))
+    messages = feed_batch(spark, lake_dir)
+    classified = feed.classify_messages(messages)
     valid = F.col("reason").isNull()
-    first = classified.agg(
-        F.count(F.lit(1)).alias("feed"),
+    decoded = classified.agg(
         F.count(F.lit(1)).alias("raw"),
         F.count(F.when(valid, F.lit(1))).alias("valid"),
         F.count(F.when(~valid, F.lit(1))).alias("rejected"),
     )
     clean = inputs.clean_rows(spark, lake_dir)
-    second = kpis.daily_kpis(clean).agg(F.count(F.lit(1)).alias("kpi"))
-    clean_count = clean.agg(F.count(F.lit(1)).alias("clean"))
-    layers = ["feed", "raw", "valid", "rejected"]
-    stacked = first.select(
-        F.inline(F.array(*[F.struct(F.lit(n).alias("layer"), F.col(n).alias("rows")) for n in layers]))
-    )
-    return (
-        stacked.unionByName(clean_count.select(F.lit("clean").alias("layer"), F.col("clean").alias("rows")))
-        .unionByName(second.select(F.lit("kpi").alias("layer"), F.col("kpi").alias("rows")))
+
+    def layer(name: str, counted: DataFrame, column: str = "rows") -> DataFrame:
+        return counted.select(F.lit(name).alias("layer"), F.col(column).alias("rows"))
+
+    return reduce(
+        DataFrame.unionByName,
+        [
+            layer("feed", messages.agg(F.count(F.lit(1)).alias("rows"))),
+            *[layer(n, decoded, n) for n in ("raw", "valid", "rejected")],
+            layer("clean", clean.agg(F.count(F.lit(1)).alias("rows"))),
+            layer("kpi", kpis.daily_kpis(clean).agg(F.count(F.lit(1)).alias("rows"))),
+        ],
     )
 
 
