@@ -19,6 +19,12 @@ from fitlake.schemas import MART_COLUMNS
 KEY = ["Id", "ActivityDate"]
 
 
+def select_available(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Project `columns` in order, skipping any the table lacks."""
+    present = set(df.columns)
+    return df.select(*[c for c in columns if c in present])
+
+
 def attach_sleep(activity: DataFrame, sleep_totals: DataFrame | None) -> DataFrame:
     """Each activity line with the day's minutes asleep and time in bed, else 0."""
     if sleep_totals is None:
@@ -43,7 +49,7 @@ def wellness_mart(activity: DataFrame, sleep_totals: DataFrame | None = None, ca
     score = mart_wellness_score(F.col("TotalSteps"), F.col("VeryActiveMinutes"), F.col("TotalMinutesAsleep"))
     if cap is not None:
         score = capped(score, cap)
-    return mart.withColumn("WellnessScore", score).select(*MART_COLUMNS)
+    return select_available(mart.withColumn("WellnessScore", score), MART_COLUMNS)
 
 
 def wellness_score_variants(mart: DataFrame) -> DataFrame:

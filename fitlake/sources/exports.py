@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fitlake.schemas import ACTIVITY_FIELDS, ACTIVITY_TEXT, SLEEP_FIELDS, SLEEP_TEXT
 from fitlake.sources import lake
@@ -36,6 +37,19 @@ def read_csv_by_name(spark: SparkSession, path: str, columns: list[str], require
     )
 
 
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A CSV file or folder with a header, typed.
+
+    With a schema, columns are bound by header name and cast with `try_cast`, so a value
+    that does not fit its type is null instead of failing the job; without one, types are
+    inferred from the data (an extra pass, meant for exploration).
+    """
+    if schema is None:
+        return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    text = read_csv_by_name(spark, path, schema.fieldNames(), required=True)
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def activity_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """The daily activity export as CSV text; a missing file is an error."""
     return read_csv_by_name(spark, path, ACTIVITY_FIELDS, required=True)

@@ -42,6 +42,16 @@ def read_optional_table(spark: SparkSession, lake_dir: str, name: str, schema: S
         return spark.createDataFrame([], schema)
 
 
+def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A layer folder read as a batch with its declared schema; a folder not yet written is empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if _is_missing_path(error):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def spread_coarse_input(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Spread an input whose scan yields fewer splits than the cluster has cores.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fitlake.schemas import BRONZE, GOLD, REJECTS, SILVER
 from fitlake.session import work_folder
+from fitlake.sources.lake import read_folder
 from fitlake.sources.feed import lake_feed_stream
 from fitlake.streaming import layers
 from fitlake.streaming.medallion import MedallionPaths, await_all, run_medallion_once
@@ -30,7 +31,7 @@ def stream_bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The raw layer after streaming the whole feed."""
     paths = MedallionPaths(work_folder(spark, "stream-bronze"))
     _bronze(spark, lake_dir, paths)
-    return spark.read.schema(BRONZE).parquet(paths.bronze)
+    return read_folder(spark, paths.bronze, BRONZE)
 
 
 def stream_silver(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def stream_silver(spark: SparkSession, lake_dir: str) -> DataFrame:
     paths = MedallionPaths(work_folder(spark, "stream-silver"))
     _bronze(spark, lake_dir, paths)
     _silver(spark, paths)
-    return spark.read.schema(SILVER).parquet(paths.silver)
+    return read_folder(spark, paths.silver, SILVER)
 
 
 def silver_watermarked(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -46,19 +47,19 @@ def silver_watermarked(spark: SparkSession, lake_dir: str) -> DataFrame:
     paths = MedallionPaths(work_folder(spark, "stream-silver-watermarked"))
     _bronze(spark, lake_dir, paths)
     _silver(spark, paths, lateness="2 days")
-    return spark.read.schema(SILVER).parquet(paths.silver)
+    return read_folder(spark, paths.silver, SILVER)
 
 
 def stream_gold(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The last complete KPI snapshot after streaming the whole feed through all layers."""
     paths = run_medallion_once(spark, lake_feed_stream(spark, lake_dir), work_folder(spark, "stream-gold"))
-    return spark.read.schema(GOLD).parquet(paths.gold)
+    return read_folder(spark, paths.gold, GOLD)
 
 
 def gold_parquet_store(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The KPI store folder, replaced by the complete result on every trigger."""
     paths = run_medallion_once(spark, lake_feed_stream(spark, lake_dir), work_folder(spark, "gold-store"))
-    return spark.read.schema(GOLD).parquet(paths.gold)
+    return read_folder(spark, paths.gold, GOLD)
 
 
 def medallion_streams(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def medallion_streams(spark: SparkSession, lake_dir: str) -> DataFrame:
     root = work_folder(spark, "medallion")
     run_medallion_once(spark, lake_feed_stream(spark, lake_dir), root)
     paths = run_medallion_once(spark, lake_feed_stream(spark, lake_dir), root)
-    return spark.read.schema(GOLD).parquet(paths.gold)
+    return read_folder(spark, paths.gold, GOLD)
 
 
 def stream_rejects(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def stream_rejects(spark: SparkSession, lake_dir: str) -> DataFrame:
     paths = MedallionPaths(work_folder(spark, "stream-rejects"))
     query = layers.start_rejects(lake_feed_stream(spark, lake_dir), paths.quarantine, paths.checkpoint("rejects"))
     await_all(spark, [query])
-    return spark.read.schema(REJECTS).parquet(paths.quarantine)
+    return read_folder(spark, paths.quarantine, REJECTS)
 
 
 def daily_goal_alerts(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -96,4 +97,4 @@ def kpi_append_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
     _silver(spark, paths)
     silver = layers.read_layer(spark, paths.silver, SILVER)
     await_all(spark, [layers.start_gold_append(silver, paths.gold, paths.checkpoint("gold"))])
-    return spark.read.schema(GOLD).parquet(paths.gold)
+    return read_folder(spark, paths.gold, GOLD)

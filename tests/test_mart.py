@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from fitlake.operators import exports, mart, profiles
@@ -155,3 +157,20 @@ def test_csv_export_reads_by_header_name(spark, scratch):
         f.write("Calories,Id,ActivityDate,TotalSteps,Unused\n2000,u1,3/4/2024,10,x\n")
     row = activity_export_csv(spark, path).collect()[0]
     assert (row.Id, row.ActivityDate, row.TotalSteps, row.Calories, row.VeryActiveMinutes) == ("u1", "3/4/2024", "10", "2000", None)
+
+
+def test_typed_csv_reader_and_projection(spark, scratch):
+    from fitlake.operators.mart import select_available
+    from fitlake.schemas import ACTIVITY_TYPED
+    from fitlake.sources.exports import read_csv_typed
+    from fitlake.sources.lake import read_folder
+
+    path = f"{scratch}/a.csv"
+    with open(path, "w") as f:
+        f.write("Id,TotalSteps,Calories\nu1,12.5,NaN\nu2,7,10\n")
+    typed = read_csv_typed(spark, path, ACTIVITY_TYPED)
+    assert [(r.Id, r.TotalSteps) for r in typed.orderBy("Id").collect()] == [("u1", None), ("u2", 7)]
+    assert math.isnan(typed.orderBy("Id").first().Calories)
+    assert read_csv_typed(spark, path).columns == ["Id", "TotalSteps", "Calories"]
+    assert select_available(typed, ["Calories", "Nope", "Id"]).columns == ["Calories", "Id"]
+    assert read_folder(spark, f"{scratch}/never-written", ACTIVITY_TYPED).count() == 0
