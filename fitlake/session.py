@@ -12,9 +12,11 @@ def build_session(app_name: str = "fitlake", master: str | None = None, shuffle_
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins from measured sizes (a side becomes a broadcast only
-    when its measured size is under the threshold), coalesces small shuffle partitions and
-    splits skewed ones; the session clock is UTC. Jobs never depend on these settings: they
-    run in any session a caller passes in.
+    when its measured size is under the threshold), coalesces small shuffle partitions
+    toward 128 MB and splits skewed ones; stream state is kept in RocksDB; the session clock
+    is UTC. Set `shuffle_partitions` for the largest stage (adaptive execution coalesces the
+    rest); a stateful stream keeps the number it first ran with in its checkpoint. Jobs
+    never depend on these settings: they run in any session a caller passes in.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -22,9 +24,16 @@ def build_session(app_name: str = "fitlake", master: str | None = None, shuffle_
     builder = (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Streaming deduplication and KPI state live in RocksDB, off the JVM heap, so state
+        # that grows with the number of user-days does not grow the executors' heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

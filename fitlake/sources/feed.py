@@ -36,12 +36,28 @@ def lake_feed_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
     return envelope_stream(spark, lake_dir.rstrip("/"), file_glob=f"{lake.FEED_TABLE}.parquet")
 
 
-def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
-    """A broker topic read as a stream; needs the Spark Kafka connector on the classpath."""
-    return (
+def kafka_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """A broker topic read as a stream; needs the Spark Kafka connector on the classpath.
+
+    `max_offsets_per_trigger` bounds a micro-batch (a replay from the earliest offset then
+    runs as many bounded batches, not one huge one); `min_partitions` splits large topic
+    partitions into more tasks, so decoding is spread without a shuffle.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    return reader.load()
