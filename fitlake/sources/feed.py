@@ -32,8 +32,16 @@ def envelope_stream(spark: SparkSession, folder: str, file_glob: str | None = No
 
 
 def lake_feed_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The archived feed of a lake folder, read as a stream from its start."""
-    return envelope_stream(spark, lake_dir.rstrip("/"), file_glob=f"{lake.FEED_TABLE}.parquet")
+    """The archived feed of a lake folder, read as a stream from its start.
+
+    Replaying an archive stored as a few large row groups would decode on that many cores,
+    so such an archive's messages are spread round-robin first, as in the batch read.
+    """
+    stream = envelope_stream(spark, lake_dir.rstrip("/"), file_glob=f"{lake.FEED_TABLE}.parquet")
+    archive = lake.read_table(spark, lake_dir, lake.FEED_TABLE, FEED_ENVELOPE)
+    if archive.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def kafka_stream(
