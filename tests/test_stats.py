@@ -18,7 +18,7 @@ def xyz(spark):
 
 
 def test_quartiles_and_deviation(xyz):
-    row = {r.column_name: r for r in stats.summary_stats(xyz, ["x", "y"]).collect()}["x"]
+    row = {r.column_name: r for r in stats.summary_stats(xyz.sparkSession, xyz, ["x", "y"]).collect()}["x"]
     assert (row.q25, row.q50, row.q75) == (1.75, 2.5, 3.25)
     assert row.std == pytest.approx(1.290994, abs=1e-6)
     assert (row["count"], row["min"], row["max"]) == (4, 1.0, 4.0)
@@ -26,7 +26,7 @@ def test_quartiles_and_deviation(xyz):
 
 def test_empty_and_single_value_columns(spark):
     df = spark.createDataFrame([(None, 3.0)], "a double, b double")
-    rows = {r.column_name: r for r in stats.summary_stats(df, ["a", "b"]).collect()}
+    rows = {r.column_name: r for r in stats.summary_stats(spark, df, ["a", "b"]).collect()}
     assert rows["a"]["count"] == 0 and rows["a"].mean is None and rows["a"].q50 is None
     assert rows["b"]["count"] == 1 and rows["b"].std is None and rows["b"].q25 == 3.0
 
@@ -108,3 +108,34 @@ def test_sample_is_repeatable_and_sized(spark, lake_small):
     for row in first:
         pool[row] -= 1
         assert pool[row] >= 0
+
+
+def test_refined_quartiles_match_percentile(spark):
+    import random
+
+    rng = random.Random(3)
+    # Made-up values with ties, infinities and NaN, forced through bucket refinement.
+    values = [float(rng.choice([rng.gauss(0, 100), rng.randint(0, 4), math.inf, -math.inf, math.nan])) for _ in range(2500)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    refined = {r.column_name: r for r in stats.summary_stats(spark, df, ["x"], distinct_limit=0).collect()}["x"]
+    exact = {r.column_name: r for r in stats.summary_stats(spark, df, ["x"]).collect()}["x"]
+    for q in ("q25", "q50", "q75"):
+        a, b = refined[q], exact[q]
+        assert (math.isnan(a) and math.isnan(b)) or a == pytest.approx(b, rel=1e-12, abs=1e-12)
+
+
+def test_refinement_with_tiny_buckets_matches_sorting(spark):
+    import random
+
+    from fitlake.operators.quantiles import exact_quantiles
+
+    rng = random.Random(8)
+    values = [float(rng.choice([rng.random() * 1e6, rng.randint(0, 9)])) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = exact_quantiles(spark, df, ["x"], [0.0, 0.1, 0.5, 0.9, 1.0], buckets=8, direct_limit=3)["x"]
+    ordered = sorted(values)
+    for p, value in zip([0.0, 0.1, 0.5, 0.9, 1.0], got):
+        pos = p * (len(ordered) - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        expected = ordered[lo] + (ordered[hi] - ordered[lo]) * (pos - lo)
+        assert value == pytest.approx(expected, rel=1e-12)
