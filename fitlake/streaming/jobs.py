@@ -51,8 +51,14 @@ def silver_watermarked(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def stream_gold(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The last complete KPI snapshot after streaming the whole feed through all layers."""
-    paths = run_medallion_once(spark, lake_feed_stream(spark, lake_dir), work_folder(spark, "stream-gold"))
+    """The last complete KPI snapshot after streaming the whole feed through all layers.
+
+    Each snapshot is shown on the console (first 20 rows) and kept in a snapshot folder,
+    which is returned.
+    """
+    paths = run_medallion_once(
+        spark, lake_feed_stream(spark, lake_dir), work_folder(spark, "stream-gold"), display_rows=20
+    )
     return read_folder(spark, paths.gold, GOLD)
 
 
