@@ -71,28 +71,30 @@ def typed_rows(texts: DataFrame) -> DataFrame:
 def rejection_reason(json_ok: Column | None = None) -> Column:
     """The first failed check of a typed row, or null for a valid row.
 
-    Valid means: Id and ActivityDate present, TotalSteps >= 0, and Calories finite and
-    >= 0. A null fails every check; zero passes.
+    Valid means: the payload is a JSON object (when `json_ok` is given), Id and
+    ActivityDate present, TotalSteps >= 0, and Calories finite and >= 0. A null fails its
+    check; zero passes.
     """
-    cal = F.col("Calories")
-    bad_calories = cal.isNull() | F.isnan(cal) | (F.abs(cal) == F.lit(float("inf"))) | (cal < 0)
-    steps = F.col("TotalSteps")
-    chain = F.when(F.col("Id").isNull(), F.lit("missing_id"))
+    steps, cal = F.col("TotalSteps"), F.col("Calories")
+    checks = [
+        (F.col("Id").isNull(), "missing_id"),
+        (F.col("ActivityDate").isNull(), "bad_date"),
+        (steps.isNull() | (steps < 0), "bad_steps"),
+        (cal.isNull() | F.isnan(cal) | (F.abs(cal) == F.lit(float("inf"))) | (cal < 0), "bad_calories"),
+    ]
     if json_ok is not None:
-        chain = F.when(~json_ok, F.lit("bad_json")).when(F.col("Id").isNull(), F.lit("missing_id"))
-    return (
-        chain.when(F.col("ActivityDate").isNull(), F.lit("bad_date"))
-        .when(steps.isNull() | (steps < 0), F.lit("bad_steps"))
-        .when(bad_calories, F.lit("bad_calories"))
-    )
+        checks.insert(0, (~json_ok, "bad_json"))
+    (first, first_reason), rest = checks[0], checks[1:]
+    chain = F.when(first, F.lit(first_reason))
+    for failed, reason in rest:
+        chain = chain.when(failed, F.lit(reason))
+    return chain
 
 
 def classify_messages(feed: DataFrame) -> DataFrame:
-    """Decoded, typed messages with `reason` (null when valid) and the decoded date text."""
-    decoded = decode_messages(feed).withColumnRenamed("ActivityDate", "ActivityDateText")
-    renamed = decoded.withColumn("ActivityDate", F.col("ActivityDateText"))
-    typed = typed_rows(renamed)
-    return typed.withColumn("reason", rejection_reason(F.col("json_ok")))
+    """Decoded, typed messages with `reason` (null when valid); the date text stays as ActivityDateText."""
+    decoded = decode_messages(feed).withColumn("ActivityDateText", F.col("ActivityDate"))
+    return typed_rows(decoded).withColumn("reason", rejection_reason(F.col("json_ok")))
 
 
 def valid_rows(feed: DataFrame) -> DataFrame:
