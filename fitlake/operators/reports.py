@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitlake.functions.labels import HIGH_STEPS
+from fitlake.functions.labels import HIGH_STEPS, step_segment
 
 
 def _pearson(x: str, y: str):
@@ -172,3 +172,50 @@ def sleep_next_day_activity(sleep_totals: DataFrame, clean: DataFrame) -> DataFr
         F.avg("TotalMinutesAsleep").alias("mean_minutes_asleep"),
         F.avg("TotalSteps").alias("mean_next_day_steps"),
     )
+
+
+def weekly_user_trend(clean: DataFrame) -> DataFrame:
+    """Per user and ISO week (starting Monday): days, mean steps, and the change from the week before.
+
+    The previous week is the calendar week just before; its figures are null when the user
+    has no rows in it. Weeks pair by an equi-join on (Id, week start - 7 days).
+    """
+    week = F.date_trunc("week", F.col("ActivityDate")).cast("date")
+    weekly = clean.groupBy("Id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg("TotalSteps").alias("mean_steps")
+    )
+    previous = weekly.select(
+        "Id",
+        F.date_add(F.col("week_start"), 7).alias("week_start"),
+        F.col("mean_steps").alias("previous_mean_steps"),
+    )
+    return weekly.join(previous, ["Id", "week_start"], "left").select(
+        "Id",
+        "week_start",
+        "days",
+        "mean_steps",
+        "previous_mean_steps",
+        (F.col("mean_steps") - F.col("previous_mean_steps")).alias("change"),
+    )
+
+
+def segment_transitions(clean: DataFrame) -> DataFrame:
+    """Users whose monthly step segment differs from the calendar month before, with both segments.
+
+    A month's segment applies the user-segment thresholds to the mean daily steps of the
+    user's rows in that month. Months pair by an equi-join on (Id, previous month).
+    """
+    month = F.trunc(F.col("ActivityDate"), "month")
+    monthly = clean.groupBy("Id", month.alias("month")).agg(F.avg("TotalSteps").alias("mean_steps"))
+    monthly = monthly.withColumn("segment", step_segment(F.col("mean_steps")))
+    previous = monthly.select(
+        "Id",
+        F.add_months(F.col("month"), 1).alias("month"),
+        F.col("segment").alias("previous_segment"),
+        F.col("mean_steps").alias("previous_mean_steps"),
+    )
+    return (
+        monthly.join(previous, ["Id", "month"])
+        .where(~F.col("segment").eqNullSafe(F.col("previous_segment")))
+        .select("Id", "month", "previous_segment", "segment", "previous_mean_steps", "mean_steps")
+    )

@@ -42,3 +42,13 @@ def user_goal_streaks(spark: SparkSession, lake_dir: str) -> DataFrame:
 def sleep_next_day_activity(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per user: nights with a next clean day, correlation of minutes asleep with next-day steps, and means."""
     return reports.sleep_next_day_activity(inputs.sleep_totals(spark, lake_dir), inputs.clean_rows(spark, lake_dir))
+
+
+def weekly_user_trend(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per user and ISO week of clean rows: days, mean steps and the change from the week before."""
+    return reports.weekly_user_trend(inputs.clean_rows(spark, lake_dir))
+
+
+def segment_transitions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Users whose monthly step segment changes from one calendar month to the next."""
+    return reports.segment_transitions(inputs.clean_rows(spark, lake_dir))

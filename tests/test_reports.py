@@ -55,3 +55,25 @@ def test_sleep_pairs_with_next_day(spark):
     assert rows["a"].nights == 2 and math.isclose(rows["a"].correlation, 1.0)
     assert rows["a"].mean_minutes_asleep == 350 and rows["a"].mean_next_day_steps == 7000
     assert rows["b"].nights == 1 and rows["b"].correlation is None
+
+
+def test_weekly_trend_and_segment_transitions(spark):
+    rows = [
+        ("a", dt.date(2024, 1, 1), 4000),  # Monday, week of 2024-01-01
+        ("a", dt.date(2024, 1, 7), 6000),  # Sunday, same week
+        ("a", dt.date(2024, 1, 8), 9000),  # next week
+        ("a", dt.date(2024, 1, 22), 1000),  # a week later, after a gap
+        ("a", dt.date(2024, 2, 5), 12000),
+        ("b", dt.date(2024, 1, 3), 7000),
+        ("b", dt.date(2024, 3, 3), 2000),
+    ]
+    clean = spark.createDataFrame(rows, "Id string, ActivityDate date, TotalSteps int")
+    weeks = {(r.Id, r.week_start): r for r in reports.weekly_user_trend(clean).collect()}
+    first = weeks[("a", dt.date(2024, 1, 1))]
+    assert (first.days, first.mean_steps, first.previous_mean_steps) == (2, 5000.0, None)
+    second = weeks[("a", dt.date(2024, 1, 8))]
+    assert (second.previous_mean_steps, second.change) == (5000.0, 4000.0)
+    assert weeks[("a", dt.date(2024, 1, 22))].previous_mean_steps is None
+    moves = {(r.Id, r.month): (r.previous_segment, r.segment) for r in reports.segment_transitions(clean).collect()}
+    # a: January mean 5000 (Active) to February 12000 (Power User); b has no consecutive months.
+    assert moves == {("a", dt.date(2024, 2, 1)): ("Active", "Power User")}
