@@ -82,3 +82,28 @@ def test_unknown_fields_and_lateness(spark, lake_small):
     assert fields and not set(fields) & {"Id", "ActivityDate", "ingestion_timestamp"}
     shares = feed.feed_lateness_profile(spark, lake_small).agg(F.sum("share")).collect()[0][0]
     assert abs(shares - 1.0) < 1e-9
+
+
+def test_unknown_fields_match_brute_force(spark, lake_small):
+    known = {"Id", "ActivityDate", "TotalSteps", "TotalDistance", "TrackerDistance", "LoggedActivitiesDistance",
+             "VeryActiveDistance", "ModeratelyActiveDistance", "LightActiveDistance", "SedentaryActiveDistance",
+             "VeryActiveMinutes", "FairlyActiveMinutes", "LightlyActiveMinutes", "SedentaryMinutes", "Calories",
+             "ingestion_timestamp"}
+    expected: dict[str, list] = {}
+    for r in spark.read.parquet(f"{lake_small}/activity_feed.parquet").select("value", "timestamp").collect():
+        try:
+            payload = json.loads(bytes(r.value).decode("utf-8", "replace"))
+        except ValueError:
+            continue
+        if not isinstance(payload, dict):
+            continue
+        for name, value in payload.items():
+            if name in known:
+                continue
+            entry = expected.setdefault(name, [0, r.timestamp, r.timestamp, None])
+            entry[0] += 1
+            entry[1], entry[2] = min(entry[1], r.timestamp), max(entry[2], r.timestamp)
+            if isinstance(value, str):
+                entry[3] = max(entry[3] or 0, len(value))
+    got = {r.field: [r.messages, r.first_seen, r.last_seen, r.max_chars] for r in feed.feed_unknown_fields(spark, lake_small).collect()}
+    assert got == expected
