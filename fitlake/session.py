@@ -62,3 +62,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/fitlake-runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(input_bytes: int, total_cores: int, shuffle_bytes_per_partition: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of `input_bytes` on `total_cores` cores.
+
+    Shuffle partitions are sized so that the largest shuffle (the raw feed after decoding,
+    about the input's size before map-side combining) gives partitions near
+    `shuffle_bytes_per_partition`, and at least two waves of tasks; adaptive execution
+    coalesces smaller stages. Scan splits of 256 MB keep per-task overhead low on large
+    lakes. Apply them when building the session: a stateful stream keeps its shuffle
+    partition count in its checkpoint.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // shuffle_bytes_per_partition))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_bytes_per_partition),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
