@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitlake.functions.parsing import parse_activity_date, parse_ingestion_time, utc_date
+from fitlake.functions.parsing import decoded_text, parse_activity_date, parse_ingestion_time, utc_date
 from fitlake.operators.dedup import KEY, ordered_row
 from fitlake.operators.feed import decode_messages
 from fitlake.schemas import FEED_FIELDS, MEASURES
@@ -112,13 +112,14 @@ def unknown_fields(feed: DataFrame) -> DataFrame:
     Only payloads that are valid JSON objects count; names compare exactly. max_chars is
     the length in characters of the longest string value, null when no value is a string.
     """
-    decoded = decode_messages(feed).where(F.col("json_ok"))
-    members = decoded.select(
-        "kafka_timestamp",
-        F.try_parse_json(F.col("payload")).try_cast("map<string,variant>").alias("_members"),
+    # One parse per message: a payload that is not a JSON object gives no member map.
+    members = feed.select(
+        F.col("timestamp").alias("kafka_timestamp"),
+        F.try_parse_json(decoded_text(F.col("value"))).try_cast("map<string,variant>").alias("_members"),
     )
-    exploded = members.select("kafka_timestamp", F.explode("_members").alias("field", "_value"))
-    unknown = exploded.where(~F.col("field").isin(FEED_FIELDS))
+    known = F.array(*[F.lit(f) for f in FEED_FIELDS])
+    extra = F.map_filter("_members", lambda name, _: ~F.array_contains(known, name))
+    unknown = members.select("kafka_timestamp", F.explode(extra).alias("field", "_value"))
     is_text = F.schema_of_variant(F.col("_value")) == F.lit("STRING")
     chars = F.when(is_text, F.char_length(F.variant_get(F.col("_value"), "$", "string")))
     return unknown.groupBy("field").agg(
