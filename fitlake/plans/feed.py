@@ -112,15 +112,20 @@ def backfill_clean_and_kpis(
     so only the range is shuffled. Returns the KPI rows of the range, read back.
     """
     in_range = F.col("ActivityDate").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
-    clean = dedup.dedup_user_day(inputs.valid_feed_rows(spark, lake_dir).where(in_range))
-    daily = kpis.daily_kpis(clean)
-    for df, target in ((clean, clean_dir), (daily, kpi_dir)):
+
+    def replace_days(df: DataFrame, target: str) -> None:
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ActivityDate")
             .parquet(target)
         )
+
+    replace_days(dedup.dedup_user_day(inputs.valid_feed_rows(spark, lake_dir).where(in_range)), clean_dir)
+    # The KPIs read the clean days just written (partition-pruned to the range), so the feed
+    # is decoded and deduplicated once.
+    clean = spark.read.schema(FEED_TYPED).parquet(clean_dir).where(in_range)
+    replace_days(kpis.daily_kpis(clean), kpi_dir)
     written = spark.read.schema(GOLD).parquet(kpi_dir).where(in_range)
     return written.select(*GOLD.fieldNames())
 
