@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitlake.functions.correlation import pearson
 from fitlake.functions.labels import HIGH_STEPS, step_segment
 
 
-def _pearson(x: str, y: str):
-    """Pearson correlation over rows where both are present; null for n < 2 or a constant column."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-
-
 def sleep_efficiency(sleep_totals: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Days, bed-time/asleep correlation and the share of bed time asleep, overall or per group."""
     aggs = [
         F.count(F.lit(1)).alias("days"),
-        _pearson("TotalTimeInBed", "TotalMinutesAsleep").alias("correlation"),
+        pearson("TotalTimeInBed", "TotalMinutesAsleep").alias("correlation"),
         F.try_divide(F.sum("TotalMinutesAsleep"), F.sum("TotalTimeInBed")).cast("double").alias("efficiency"),
     ]
     if by:
@@ -168,7 +164,7 @@ def sleep_next_day_activity(sleep_totals: DataFrame, clean: DataFrame) -> DataFr
     pairs = nights.join(days, ["Id", "_night"])
     return pairs.groupBy("Id").agg(
         F.count(F.lit(1)).alias("nights"),
-        _pearson("TotalMinutesAsleep", "TotalSteps").alias("correlation"),
+        pearson("TotalMinutesAsleep", "TotalSteps").alias("correlation"),
         F.avg("TotalMinutesAsleep").alias("mean_minutes_asleep"),
         F.avg("TotalSteps").alias("mean_next_day_steps"),
     )
