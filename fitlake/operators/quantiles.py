@@ -6,7 +6,7 @@ them in equal-width buckets between the bounds still in question (an aggregation
 combines map-side); the bucket holding the wanted rank becomes the new bounds, tightened
 to the smallest and largest value inside it. Rounds end when a bucket holds one distinct
 value, or few enough values to rank them directly. Each round moves only bucket counts
-(at most targets x buckets rows) to the Spark driver, so no task and not the driver ever
+(at most targets x buckets rows) to the Spark driver, so neither a task nor the Spark driver ever
 holds the column. Infinities and NaN sort at the ends (-inf first; +inf, then NaN, last)
 and are counted, not bucketed.
 """
