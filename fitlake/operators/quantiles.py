@@ -146,12 +146,18 @@ def exact_quantiles(
             for b in sorted(counts[index[(t.column, t.lo, t.hi)]], key=lambda r: r.bucket):
                 if t.rank < seen + b.n:
                     t.lo, t.hi, t.below = b.lo, b.hi, seen
-                    if b.n <= direct_limit and b.lo != b.hi:
+                    if b.lo != b.hi and (b.n <= direct_limit or _few_doubles(b.lo, b.hi, direct_limit)):
                         small.append(t)
                     break
                 seen += b.n
         if small:
             _rank_directly(spark, finite_values, small)
+    unfinished = [t for t in targets.values() if not t.done and t.lo != t.hi]
+    if unfinished:
+        _rank_directly(spark, finite_values, unfinished)
+    for t in targets.values():
+        if not t.done:
+            t.value, t.done = t.lo, True
 
     out: dict[str, list[float | None]] = {}
     for c in columns:
@@ -173,6 +179,11 @@ def exact_quantiles(
     return out
 
 
+def _few_doubles(lo: float, hi: float, limit: int) -> bool:
+    """True when [lo, hi] holds at most about `limit` distinct doubles (so ranking them is cheap)."""
+    return (hi - lo) <= limit * math.ulp(max(abs(lo), abs(hi)))
+
+
 def _rank_directly(spark: SparkSession, finite_values: DataFrame, targets: list[_Target]) -> None:
     """Finish targets whose bucket holds few values: count each distinct value inside and rank them."""
     intervals = sorted({(t.column, t.lo, t.hi) for t in targets})

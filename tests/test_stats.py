@@ -139,3 +139,14 @@ def test_refinement_with_tiny_buckets_matches_sorting(spark):
         lo, hi = math.floor(pos), math.ceil(pos)
         expected = ordered[lo] + (ordered[hi] - ordered[lo]) * (pos - lo)
         assert value == pytest.approx(expected, rel=1e-12)
+
+
+def test_refinement_of_values_a_few_ulps_apart(spark):
+    from fitlake.operators.quantiles import exact_quantiles
+
+    base = 1.0
+    values = [base + k * math.ulp(base) for k in range(5) for _ in range(40)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = exact_quantiles(spark, df, ["x"], [0.5, 0.9], buckets=4, direct_limit=2)["x"]
+    ordered = sorted(values)
+    assert got == [ordered[int(0.5 * (len(values) - 1))] + (ordered[100] - ordered[99]) * 0.5, ordered[179] + (ordered[180] - ordered[179]) * 0.1]
