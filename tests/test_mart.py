@@ -174,3 +174,17 @@ def test_typed_csv_reader_and_projection(spark, scratch):
     assert read_csv_typed(spark, path).columns == ["Id", "TotalSteps", "Calories"]
     assert select_available(typed, ["Calories", "Nope", "Id"]).columns == ["Calories", "Id"]
     assert read_folder(spark, f"{scratch}/never-written", ACTIVITY_TYPED).count() == 0
+
+
+def test_single_file_export_is_sorted(spark, scratch):
+    import glob
+
+    lines = [activity_record("b", "3/5/2024", "1"), activity_record("a", "3/6/2024", "2"), activity_record("a", "3/4/2024", "3")]
+    built = mart.wellness_mart(exports.type_activity(activity_frame(spark, lines)), None)
+    assert export_csv(built, f"{scratch}/one", single_file=True, sort_by=["Id", "ActivityDate"]) == 3
+    parts = glob.glob(f"{scratch}/one/part-*.csv")
+    assert len(parts) == 1
+    with open(parts[0]) as f:
+        body = f.read().splitlines()
+    assert body[0].startswith("Id,ActivityDate")
+    assert [line.split(",")[:2] for line in body[1:]] == [["a", "2024-03-04"], ["a", "2024-03-06"], ["b", "2024-03-05"]]
