@@ -215,3 +215,27 @@ def segment_transitions(clean: DataFrame) -> DataFrame:
         .where(~F.col("segment").eqNullSafe(F.col("previous_segment")))
         .select("Id", "month", "previous_segment", "segment", "previous_mean_steps", "mean_steps")
     )
+
+
+def retention_cohorts(clean: DataFrame) -> DataFrame:
+    """Users by first-seen ISO week, and how many of each cohort are active in each later week.
+
+    A user's cohort is the week of their first clean day; week_offset counts weeks since
+    it (0 is the cohort week); share = active users / cohort size. Each user-week counts
+    once, so repeated days in a week do not weigh.
+    """
+    user_weeks = clean.select("Id", F.date_trunc("week", F.col("ActivityDate")).cast("date").alias("week")).distinct()
+    cohorts = user_weeks.groupBy("Id").agg(F.min("week").alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = (
+        user_weeks.join(cohorts, "Id")
+        .groupBy("cohort_week", (F.datediff(F.col("week"), F.col("cohort_week")) / 7).cast("int").alias("week_offset"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    return active.join(sizes, "cohort_week").select(
+        "cohort_week",
+        "week_offset",
+        "cohort_users",
+        "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("share"),
+    )

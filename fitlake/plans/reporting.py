@@ -52,3 +52,8 @@ def weekly_user_trend(spark: SparkSession, lake_dir: str) -> DataFrame:
 def segment_transitions(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Users whose monthly step segment changes from one calendar month to the next."""
     return reports.segment_transitions(inputs.clean_rows(spark, lake_dir))
+
+
+def user_retention_cohorts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Users by first-seen week of clean rows, and the share of each cohort active in each later week."""
+    return reports.retention_cohorts(inputs.clean_rows(spark, lake_dir))

@@ -77,3 +77,20 @@ def test_weekly_trend_and_segment_transitions(spark):
     moves = {(r.Id, r.month): (r.previous_segment, r.segment) for r in reports.segment_transitions(clean).collect()}
     # a: January mean 5000 (Active) to February 12000 (Power User); b has no consecutive months.
     assert moves == {("a", dt.date(2024, 2, 1)): ("Active", "Power User")}
+
+
+def test_retention_cohorts(spark):
+    rows = [
+        ("a", dt.date(2024, 1, 1), 1), ("a", dt.date(2024, 1, 2), 1), ("a", dt.date(2024, 1, 15), 1),
+        ("b", dt.date(2024, 1, 3), 1), ("b", dt.date(2024, 1, 10), 1),
+        ("c", dt.date(2024, 1, 9), 1),
+    ]
+    clean = spark.createDataFrame(rows, "Id string, ActivityDate date, TotalSteps int")
+    got = {(r.cohort_week, r.week_offset): (r.cohort_users, r.active_users, r.share) for r in reports.retention_cohorts(clean).collect()}
+    week1, week2 = dt.date(2024, 1, 1), dt.date(2024, 1, 8)
+    assert got == {
+        (week1, 0): (2, 2, 1.0),
+        (week1, 1): (2, 1, 0.5),
+        (week1, 2): (2, 1, 0.5),
+        (week2, 0): (1, 1, 1.0),
+    }
