@@ -11,6 +11,7 @@ from fitlake.plans import inputs
 from fitlake.schemas import ACTIVITY_TYPED, MART
 from fitlake.session import work_folder
 from fitlake.sources import exports as export_sources
+from fitlake.sources import lake
 from fitlake.sources.sinks import export_csv, read_exported_csv
 
 log = logging.getLogger(__name__)
@@ -102,3 +103,24 @@ def wellness_score_variants(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The stream, mart and warehouse scores side by side for every mart row."""
     activity = inputs.activity_typed(spark, lake_dir)
     return mart.wellness_score_variants(mart.wellness_mart(activity, inputs.sleep_totals(spark, lake_dir)))
+
+
+def build_wellness_mart_from_csv(
+    spark: SparkSession,
+    activity_csv: str,
+    output_dir: str,
+    sleep_csv: str | None = None,
+    cap: float | None = None,
+) -> DataFrame:
+    """The mart from the daily exports as CSV files (or folders of them), written as CSV.
+
+    Columns bind by header name; a missing activity export fails the job, and a missing
+    or unnamed sleep export counts as empty. Returns the rows written.
+    """
+    activity = exports.type_activity(lake.spread_coarse_input(spark, export_sources.activity_export_csv(spark, activity_csv)))
+    sleep_text = export_sources.sleep_export_csv(spark, sleep_csv)
+    sleep = exports.sleep_daily_totals(exports.type_sleep(sleep_text))
+    result = mart.wellness_mart(activity, sleep, cap=cap)
+    rows = export_csv(result, output_dir)
+    log.info("wellness mart: %d rows written to %s", rows, output_dir)
+    return read_exported_csv(spark, output_dir, MART)

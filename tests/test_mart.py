@@ -188,3 +188,20 @@ def test_single_file_export_is_sorted(spark, scratch):
         body = f.read().splitlines()
     assert body[0].startswith("Id,ActivityDate")
     assert [line.split(",")[:2] for line in body[1:]] == [["a", "2024-03-04"], ["a", "2024-03-06"], ["b", "2024-03-05"]]
+
+
+def test_mart_from_csv_exports(spark, scratch):
+    from fitlake.plans.exports import build_wellness_mart_from_csv
+
+    # Made-up export lines, columns in a different order than the mart's.
+    with open(f"{scratch}/activity.csv", "w") as f:
+        f.write("VeryActiveMinutes,Id,ActivityDate,TotalSteps\n60,u1,3/4/2024,10000\n0,u2,3/4/2024,4000\n")
+    with open(f"{scratch}/sleep.csv", "w") as f:
+        f.write("Id,SleepDay,TotalSleepRecords,TotalMinutesAsleep,TotalTimeInBed\nu1,3/4/2024 12:00:00 AM,1,420,460\n")
+    rows = {r.Id: r for r in build_wellness_mart_from_csv(spark, f"{scratch}/activity.csv", f"{scratch}/out", f"{scratch}/sleep.csv").collect()}
+    assert rows["u1"].WellnessScore == pytest.approx(100.0) and rows["u1"].TotalTimeInBed == 460
+    assert rows["u2"].TotalMinutesAsleep == 0 and rows["u2"].UserSegment == "Sedentary"
+    no_sleep = build_wellness_mart_from_csv(spark, f"{scratch}/activity.csv", f"{scratch}/out2", f"{scratch}/absent.csv")
+    assert no_sleep.count() == 2
+    with pytest.raises(FileNotFoundError):
+        build_wellness_mart_from_csv(spark, f"{scratch}/absent.csv", f"{scratch}/out3")
