@@ -38,17 +38,16 @@ class Successors:
     A successor's hash under its context's number is one ascending sequence over the whole level.
     Its high bits are monotone pointers in unary code: one zero closes each slice of a context's
     successors, one set bit stands for each entry. The low bits and the codes lie in
-    a memory-mapped file. A search reads the two pointers around the slice and compares the
-    few entries between them.
+    a memory-mapped file. A search goes to the slice that its context and the successor's high
+    bits point to and compares the few entries there.
     """
 
     def __init__(self, keys: np.ndarray, codes: np.ndarray):
         high = (keys >> np.uint64(32)).astype(np.int64)
         self.slices = int(high[-1]) + 1 if len(keys) else 0
-        bits = np.zeros(-(-(len(keys) + self.slices + 1) // 64) * 64, dtype=np.uint8)
+        bits = np.zeros(len(keys) + self.slices, dtype=np.uint8)
         bits[high + np.arange(len(keys))] = 1
-        self.pointers = np.packbits(bits).reshape(-1, 8)
-        self.closed = np.cumsum(64 - bits.reshape(-1, 64).sum(axis=1, dtype=np.int64))  # zeros up to each 64 bits' end
+        self.pointers = np.packbits(bits)
         self.low = self._mapped(keys.astype(np.uint32))
         self.codes = self._mapped(codes)
 
@@ -61,23 +60,15 @@ class Successors:
             file.flush()
             return np.memmap(file, dtype=values.dtype, mode="r")
 
-    def _before(self, slices: np.ndarray) -> np.ndarray:
-        """How many entries lie before the given slices."""
-        nth = np.maximum(slices - 1, 0)  # the zero that closes the slice before
-        block = np.searchsorted(self.closed, nth, side="right")
-        rest = nth - np.where(block > 0, self.closed[block - 1], 0)
-        zeros = np.cumsum(1 - np.unpackbits(self.pointers[block], axis=1), axis=1, dtype=np.uint8)
-        place = block * 64 + (zeros > rest[:, None]).argmax(axis=1)
-        return np.where(slices > 0, place - nth, 0)
-
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The code of each key, 0 for those never seen."""
+        """The code of each key, 0 for those never seen. The pointers are decoded once for all keys."""
         found = np.zeros(len(keys), dtype=np.uint16)
+        closing = np.flatnonzero(np.unpackbits(self.pointers, count=len(self.low) + self.slices) == 0)
+        starts = np.append(0, closing - np.arange(self.slices))  # entries before each slice
         slices = (keys >> np.uint64(32)).astype(np.int64)
         asked = np.flatnonzero(slices < self.slices)
-        for part in np.array_split(asked, len(asked) // 100_000 + 1):
-            at, end = self._before(slices[part]), self._before(slices[part] + 1)
-            low = keys[part].astype(np.uint32)
+        for part in np.array_split(asked, len(asked) // 500_000 + 1):
+            at, end, low = starts[slices[part]], starts[slices[part] + 1], keys[part].astype(np.uint32)
             while len(part):
                 open_ = at < end
                 part, at, end, low = part[open_], at[open_], end[open_], low[open_]
