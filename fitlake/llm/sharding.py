@@ -58,36 +58,39 @@ def shard_by_size(
     at = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col("key"))) if cuts else F.lit(0)
     ranged = keyed.withColumn("range", at)
 
-    # Overfull ranges are dealt out over as many parts as they hold mean ranges.
+    # A range that came out overfull is divided by group, a group that is overfull itself by row.
+    # Both lists are short: each entry stands for more than four mean ranges of rows.
     mean = max(1, count // (len(cuts) + 1))
-    overfull = (
-        ranged.groupBy("range").count().filter(F.col("count") > 4 * mean)
-        .select("range", F.ceil(F.col("count") / mean).alias("parts"))
-    )
-    parts = {r["range"]: r["parts"] for r in overfull.collect()}  # one row for each range at most
-    of_range = F.lit(1)
-    for number, n in parts.items():
-        of_range = F.when(F.col("range") == number, F.lit(n)).otherwise(of_range)
-    cells = ranged.withColumn("part", F.pmod(F.xxhash64("tie", F.lit(2)), of_range))
-
-    before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
+    overfull = lambda by: {
+        r[by]: -(-r["count"] // mean) for r in ranged.groupBy(by).count().filter(F.col("count") > 4 * mean).collect()
+    }
+    hot, ways, group_ways = F.lit(0), F.lit(1), F.lit(1)
+    for number, n in overfull("range").items():
+        ways = F.when(F.col("range") == number, F.lit(n)).otherwise(ways)
+    for nth, (key, n) in enumerate(overfull("key").items(), 1):
+        hot = F.when(F.col("key") == key, F.lit(nth)).otherwise(hot)
+        group_ways = F.when(F.col("key") == key, F.lit(n)).otherwise(group_ways)
+    by_group, by_row = F.pmod(F.xxhash64("key", F.lit(2)), ways), F.pmod(F.xxhash64("tie", F.lit(2)), group_ways)
+    cells = ranged.withColumn("hot", hot).withColumn("part", F.when(F.col("hot") > 0, by_row).otherwise(by_group))
+
+    before = Window.orderBy("range", "hot", "part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        cells.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+        cells.groupBy("range", "hot", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
         .select(
-            "range", "part",
+            "range", "hot", "part",
             F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
             F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"),
         )
     )
-    cell = Window.partitionBy("range", "part").orderBy("key", "tie")
-    to_peers = Window.partitionBy("range", "part").orderBy("key").rangeBetween(Window.unboundedPreceding, 0)
+    cell = Window.partitionBy("range", "hot", "part").orderBy("key", "tie")
+    to_peers = Window.partitionBy("range", "hot", "part").orderBy("key").rangeBetween(Window.unboundedPreceding, 0)
     placed = cells.select(
-        "row", "range", "part", "size",
+        "row", "range", "hot", "part", "size",
         F.row_number().over(cell).alias("nth"),
         F.sum("size").over(cell.rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
         F.sum("size").over(to_peers).alias("group_end"),
-        F.sum("size").over(Window.partitionBy("range", "part", "key")).alias("group_size"),
-    ).join(offsets, ["range", "part"])
+        F.sum("size").over(Window.partitionBy("range", "hot", "part", "key")).alias("group_size"),
+    ).join(offsets, ["range", "hot", "part"])
     whole = F.col("group_size") <= WHOLE_GROUP * total / shards
     middle = F.when(whole, F.col("group_end") - F.col("group_size") / 2).otherwise(F.col("upto") - F.col("size") / 2)
     share = (F.col("bytes_before") + middle) * (shards / max(total, 1))
