@@ -24,16 +24,20 @@ INGESTION_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 def parse_activity_date(text: Column) -> Column:
     """The date of an `M/d/yyyy` text; null for any other form or an impossible day."""
-    return F.try_to_date(text, ACTIVITY_DATE_FORMAT)
+    return F.when(text.rlike(r"\A\d{1,2}/\d{1,2}/\d{4}\z"), F.try_to_date(text, ACTIVITY_DATE_FORMAT))
 
 
 def typed_measures(prefix: str = "") -> dict[str, Column]:
     """The 13 measures cast from text: ints for steps and minutes, doubles otherwise.
 
     `try_cast` gives null for text that is not a number of the type, so `12.5` and `1e3`
-    are not ints, while `NaN` and `Infinity` are doubles.
+    are not ints, while `NaN` and `Infinity` are doubles. Forms of program code (`1.5d`,
+    `0x1p3`) are not numbers.
     """
-    return {name: F.col(prefix + name).try_cast(dtype) for name, dtype in MEASURE_TYPES}
+    code = lambda text: text.rlike(r"(?i)0x|[0-9.][df]\s*\z")
+    return {
+        name: F.when(~code(F.col(prefix + name)), F.col(prefix + name).try_cast(dtype)) for name, dtype in MEASURE_TYPES
+    }
 
 
 def _parse_wall_clock_utc(text: Column, fmt: str) -> Column:

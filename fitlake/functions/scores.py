@@ -20,7 +20,7 @@ def stream_wellness_score(
     waking_target: float = 480,
 ) -> Column:
     """steps / 10000 * 50 + (1440 - sedentary) / 480 * 50."""
-    return steps / F.lit(step_goal) * 50 + (F.lit(minutes_per_day) - sedentary_minutes) / F.lit(waking_target) * 50
+    return steps / F.lit(step_goal) * 50 + (F.lit(float(minutes_per_day)) - sedentary_minutes) / F.lit(waking_target) * 50
 
 
 def mart_wellness_score(

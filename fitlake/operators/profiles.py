@@ -17,7 +17,7 @@ def user_activity_profile(activity: DataFrame) -> DataFrame:
 
     A line's active minutes are very plus fairly active minutes, null if either is null.
     """
-    active = F.col("VeryActiveMinutes") + F.col("FairlyActiveMinutes")
+    active = F.col("VeryActiveMinutes").cast("bigint") + F.col("FairlyActiveMinutes")
     return activity.groupBy("Id").agg(
         F.count("TotalSteps").alias("step_days"),
         F.avg("TotalSteps").alias("mean_steps"),

@@ -1,204 +1,64 @@
-"""Exact quantiles with bounded memory, by distributed bucket refinement.
+"""Exact quantiles of several columns in one Spark plan, in bounded memory.
 
-An exact quantile needs the values at two ranks of the sorted column. Instead of holding
-one count per distinct value in a single task, each round scans the values once and counts
-them in equal-width buckets between the bounds still in question (an aggregation that
-combines map-side); the bucket holding the wanted rank becomes the new bounds, tightened
-to the smallest and largest value inside it. Rounds end when a bucket holds one distinct
-value, or few enough values to rank them directly. Each round moves only bucket counts
-(at most targets x buckets rows) to the Spark driver, so neither a task nor the Spark driver ever
-holds the column. Infinities and NaN sort at the ends (-inf first; +inf, then NaN, last)
-and are counted, not bucketed.
+Equal values are counted first. Splitters from a quantile sketch cut each column into ranges of
+about equal weight; the ranges' totals tell which range holds a wanted rank, and only those
+ranges are ranked value by value.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+RANGES = 512
 
-@dataclass
-class _Target:
-    column: str
-    rank: int  # rank among the column's finite values
-    lo: float
-    hi: float
-    below: int = 0  # finite values below lo
-    value: float | None = None
-    done: bool = field(default=False)
-
-
-def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, x) for every non-null value of the given columns, as doubles."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns])
-    return df.select(F.inline(pairs)).where(F.col("x").isNotNull())
-
-
-def _interpolate(lower: float, upper: float, fraction: float) -> float:
-    if lower == upper or fraction == 0:
-        return lower
-    return lower + (upper - lower) * fraction
-
-
-@dataclass(frozen=True)
-class ColumnSummary:
-    """What the refinement needs to know of a column before its first round."""
 
-    n: int
-    neg_inf: int
-    pos_inf: int
-    nan: int
-    lo: float | None  # smallest finite value
-    hi: float | None  # largest finite value
+def melted(df: DataFrame, columns: list[str]) -> DataFrame:
+    """column_name, x: every value present, as a double."""
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns]
+    return df.select(F.inline(F.array(*pairs))).where(F.col("x").isNotNull())
 
 
-def summary_aggregates(column: str) -> list:
-    """Aggregates of one column for `ColumnSummary`, to run in a caller's aggregation."""
-    x = F.col(column).cast("double")
-    finite = ~F.isnan(x) & (F.abs(x) != F.lit(math.inf))
-    return [
-        F.count(x).alias(f"{column}__n"),
-        F.count(F.when(x == F.lit(-math.inf), F.lit(1))).alias(f"{column}__neg_inf"),
-        F.count(F.when(x == F.lit(math.inf), F.lit(1))).alias(f"{column}__pos_inf"),
-        F.count(F.when(F.isnan(x), F.lit(1))).alias(f"{column}__nan"),
-        F.min(F.when(finite, x)).alias(f"{column}__lo"),
-        F.max(F.when(finite, x)).alias(f"{column}__hi"),
-    ]
+def exact_quantiles(values: DataFrame, probabilities: list[float], ranges: int = RANGES) -> DataFrame:
+    """column_name, quantiles: for each probability p the value at p * (n - 1), interpolated between neighbours.
 
-
-def read_summary(row, column: str) -> ColumnSummary:
-    return ColumnSummary(*[row[f"{column}__{k}"] for k in ("n", "neg_inf", "pos_inf", "nan", "lo", "hi")])
-
-
-def exact_quantiles(
-    spark: SparkSession,
-    df: DataFrame,
-    columns: list[str],
-    probabilities: list[float],
-    summaries: dict[str, ColumnSummary] | None = None,
-    buckets: int = 4096,
-    direct_limit: int = 20000,
-    max_rounds: int = 16,
-) -> dict[str, list[float | None]]:
-    """Per column, the quantiles at `probabilities`, interpolated at p * (n - 1) between order statistics.
-
-    `summaries` may come from an aggregation the caller runs anyway (`summary_aggregates`);
-    otherwise one pass computes them. A column without values gives nulls.
+    `values` has column_name and x without nulls; a column without values has no row.
     """
-    values = long_values(df, columns)
-    finite = ~F.isnan("x") & (F.abs("x") != F.lit(math.inf))
-    if summaries is None:
-        row = df.agg(*[a for c in columns for a in summary_aggregates(c)]).collect()[0]
-        summaries = {c: read_summary(row, c) for c in columns}
-
-    # The ranks each quantile needs, resolved at the ends or handed to refinement.
-    resolved: dict[tuple[str, int], float] = {}
-    targets: dict[tuple[str, int], _Target] = {}
-    for c in columns:
-        s = summaries[c]
-        if not s.n:
-            continue
-        finite_n = s.n - s.neg_inf - s.pos_inf - s.nan
-        for p in probabilities:
-            position = p * (s.n - 1)
-            for rank in {math.floor(position), math.ceil(position)}:
-                if rank < s.neg_inf:
-                    resolved[(c, rank)] = -math.inf
-                elif rank >= s.n - s.nan:
-                    resolved[(c, rank)] = math.nan
-                elif rank >= s.neg_inf + finite_n:
-                    resolved[(c, rank)] = math.inf
-                else:
-                    targets[(c, rank)] = _Target(c, rank - s.neg_inf, s.lo, s.hi)
-
-    finite_values = values.where(finite)
-    for _ in range(max_rounds):
-        active = [t for t in targets.values() if not t.done]
-        if not active:
-            break
-        for t in active:
-            if t.lo == t.hi:
-                t.value, t.done = t.lo, True
-        active = [t for t in active if not t.done]
-        if not active:
-            break
-        intervals = sorted({(t.column, t.lo, t.hi) for t in active})
-        probe = spark.createDataFrame(
-            [(i, c, lo, hi) for i, (c, lo, hi) in enumerate(intervals)], "interval int, column_name string, lo double, hi double"
-        )
-        inside = finite_values.join(F.broadcast(probe), "column_name").where(F.col("x").between(F.col("lo"), F.col("hi")))
-        width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
-        bucket = F.least(F.floor((F.col("x") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
-        counts: dict[int, list] = {}
-        for r in (
-            inside.groupBy("interval", bucket.alias("bucket"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-            .collect()
-        ):
-            counts.setdefault(r.interval, []).append(r)
-        index = {iv: i for i, iv in enumerate(intervals)}
-        small: list[_Target] = []
-        for t in active:
-            seen = t.below
-            for b in sorted(counts[index[(t.column, t.lo, t.hi)]], key=lambda r: r.bucket):
-                if t.rank < seen + b.n:
-                    t.lo, t.hi, t.below = b.lo, b.hi, seen
-                    if b.lo != b.hi and (b.n <= direct_limit or _few_doubles(b.lo, b.hi, direct_limit)):
-                        small.append(t)
-                    break
-                seen += b.n
-        if small:
-            _rank_directly(spark, finite_values, small)
-    unfinished = [t for t in targets.values() if not t.done and t.lo != t.hi]
-    if unfinished:
-        _rank_directly(spark, finite_values, unfinished)
-    for t in targets.values():
-        if not t.done:
-            t.value, t.done = t.lo, True
-
-    out: dict[str, list[float | None]] = {}
-    for c in columns:
-        s = summaries[c]
-        if not s.n:
-            out[c] = [None] * len(probabilities)
-            continue
-
-        def at(rank: int) -> float:
-            t = targets.get((c, rank))
-            return t.value if t is not None else resolved[(c, rank)]
-
-        row = []
-        for p in probabilities:
-            position = p * (s.n - 1)
-            lower, upper = math.floor(position), math.ceil(position)
-            row.append(_interpolate(at(lower), at(upper), position - lower))
-        out[c] = row
-    return out
-
-
-def _few_doubles(lo: float, hi: float, limit: int) -> bool:
-    """True when [lo, hi] holds at most about `limit` distinct doubles (so ranking them is cheap)."""
-    return (hi - lo) <= limit * math.ulp(max(abs(lo), abs(hi)))
-
-
-def _rank_directly(spark: SparkSession, finite_values: DataFrame, targets: list[_Target]) -> None:
-    """Finish targets whose bucket holds few values: count each distinct value inside and rank them."""
-    intervals = sorted({(t.column, t.lo, t.hi) for t in targets})
-    probe = spark.createDataFrame(
-        [(i, c, lo, hi) for i, (c, lo, hi) in enumerate(intervals)], "interval int, column_name string, lo double, hi double"
+    name = "column_name"
+    counted = values.groupBy(name, "x").agg(F.count(F.lit(1)).alias("n"))
+    cuts = values.groupBy(name).agg(
+        F.percentile_approx("x", [i / ranges for i in range(1, ranges)], 4 * ranges).alias("cuts")
+    )
+    ranged = counted.join(cuts, name).select(
+        name, "x", "n", F.size(F.filter("cuts", lambda cut: cut < F.col("x"))).alias("range")
+    )
+    in_order = Window.partitionBy(name).orderBy("range")
+    totals = ranged.groupBy(name, "range").agg(F.sum("n").alias("rows")).select(
+        name, "range", "rows", (F.sum("rows").over(in_order) - F.col("rows")).alias("before"),
+        F.sum("rows").over(Window.partitionBy(name)).alias("total"),
+    )
+    places = F.array(*[
+        F.struct(F.lit(i).alias("nth"), (F.lit(float(p)) * (F.col("total") - 1)).alias("place"))
+        for i, p in enumerate(probabilities)
+    ])
+    both = F.array(F.floor("place"), F.ceil("place"))
+    wanted = (
+        totals.select(name, "range", "rows", "before", F.inline(places))
+        .select("*", F.posexplode(both).alias("upper", "rank"))
+        .where((F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("rows")))
+    )
+    held = ranged.join(wanted.select(name, "range", "before").distinct(), [name, "range"]).select(
+        name, "range", "x", "n",
+        (F.col("before") + F.sum("n").over(Window.partitionBy(name, "range").orderBy("x"))).alias("upto"),
+    )
+    found = held.join(wanted.select(name, "range", "nth", "place", "upper", "rank"), [name, "range"]).where(
+        (F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("n"))
+    )
+    ends = found.groupBy(name, "nth", "place").agg(F.min_by("x", "upper").alias("low"), F.max_by("x", "upper").alias("high"))
+    part = F.col("place") - F.floor("place")
+    value = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(
+        F.col("low") + (F.col("high") - F.col("low")) * part
+    )
+    return ends.groupBy(name).agg(F.sort_array(F.collect_list(F.struct("nth", value.alias("value")))).alias("q")).select(
+        name, F.col("q.value").alias("quantiles")
     )
-    inside = finite_values.join(F.broadcast(probe), "column_name").where(F.col("x").between(F.col("lo"), F.col("hi")))
-    distinct: dict[int, list] = {}
-    for r in inside.groupBy("interval", "x").agg(F.count(F.lit(1)).alias("n")).collect():
-        distinct.setdefault(r.interval, []).append(r)
-    index = {iv: i for i, iv in enumerate(intervals)}
-    for t in targets:
-        seen = t.below
-        for r in sorted(distinct[index[(t.column, t.lo, t.hi)]], key=lambda r: r.x):
-            if t.rank < seen + r.n:
-                t.value, t.done = r.x, True
-                break
-            seen += r.n

@@ -11,7 +11,6 @@ from fitlake.plans import inputs
 from fitlake.schemas import ACTIVITY_TYPED, MART
 from fitlake.session import work_folder
 from fitlake.sources import exports as export_sources
-from fitlake.sources import lake
 from fitlake.sources.sinks import export_csv, read_exported_csv
 
 log = logging.getLogger(__name__)
@@ -117,7 +116,7 @@ def build_wellness_mart_from_csv(
     Columns bind by header name; a missing activity export fails the job, and a missing
     or unnamed sleep export counts as empty. Returns the rows written.
     """
-    activity = exports.type_activity(lake.spread_coarse_input(spark, export_sources.activity_export_csv(spark, activity_csv)))
+    activity = exports.type_activity(export_sources.activity_export_csv(spark, activity_csv))
     sleep_text = export_sources.sleep_export_csv(spark, sleep_csv)
     sleep = exports.sleep_daily_totals(exports.type_sleep(sleep_text))
     result = mart.wellness_mart(activity, sleep, cap=cap)

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fitlake.functions.messages import json_message, send_time_text
 from fitlake.operators import dedup, feed, feed_quality, kpis
@@ -14,6 +15,7 @@ from fitlake.schemas import ACTIVITY_FIELDS, FEED_TYPED, GOLD, REJECTS
 from fitlake.session import work_folder
 from fitlake.sources import exports as export_sources
 from fitlake.sources.feed import feed_batch
+from fitlake.sources.lake import read_folder
 from fitlake.sources.sinks import publish_messages
 
 
@@ -106,14 +108,22 @@ def backfill_clean_and_kpis(
 ) -> DataFrame:
     """Rebuild the clean and KPI layers for [first_day, last_day] and replace only those days.
 
-    Both layers are written partitioned by ActivityDate with dynamic partition overwrite,
-    so partitions of other days stay as they were and a rerun writes the same content. The
-    day range is applied to valid rows before deduplication (the day is part of the key),
-    so only the range is shuffled. Returns the KPI rows of the range, read back.
+    Both layers are partitioned by ActivityDate. The clean rows of the range are computed once,
+    into a work folder of this run, and the KPIs come from them alone. Days with rows replace
+    their partitions; days of the range that no longer have any are emptied; other days stay as
+    they were, and a rerun gives the same content. Returns the KPI rows written.
     """
     in_range = F.col("ActivityDate").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
-
-    def replace_days(df: DataFrame, target: str) -> None:
+    staged = work_folder(spark, "backfill-rows")
+    dedup.dedup_user_day(inputs.valid_feed_rows(spark, lake_dir).where(in_range)).write.parquet(staged)
+    clean = spark.read.schema(FEED_TYPED).parquet(staged)
+    days = lambda df: {r["ActivityDate"] for r in df.select("ActivityDate").distinct().collect()}  # a row for each day
+    new = days(clean)
+
+    def replace_days(df: DataFrame, target: str, schema: StructType) -> None:
+        for day in days(read_folder(spark, target, schema).where(in_range)) - new:
+            nothing = spark.createDataFrame([], schema).drop("ActivityDate")
+            nothing.write.mode("overwrite").parquet(f"{target}/ActivityDate={day}")
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -121,11 +131,8 @@ def backfill_clean_and_kpis(
             .parquet(target)
         )
 
-    replace_days(dedup.dedup_user_day(inputs.valid_feed_rows(spark, lake_dir).where(in_range)), clean_dir)
-    # The KPIs read the clean days just written (partition-pruned to the range), so the feed
-    # is decoded and deduplicated once.
-    clean = spark.read.schema(FEED_TYPED).parquet(clean_dir).where(in_range)
-    replace_days(kpis.daily_kpis(clean), kpi_dir)
+    replace_days(clean, clean_dir, FEED_TYPED)
+    replace_days(kpis.daily_kpis(clean), kpi_dir, GOLD)
     written = spark.read.schema(GOLD).parquet(kpi_dir).where(in_range)
     return written.select(*GOLD.fieldNames())
 

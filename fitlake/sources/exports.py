@@ -63,7 +63,7 @@ def sleep_export_csv(spark: SparkSession, path: str | None) -> DataFrame:
 
 def activity_export(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The daily activity export from a lake folder; a missing table is an error."""
-    return lake.spread_coarse_input(spark, lake.read_table(spark, lake_dir, lake.ACTIVITY_TABLE, ACTIVITY_TEXT))
+    return lake.read_table(spark, lake_dir, lake.ACTIVITY_TABLE, ACTIVITY_TEXT)
 
 
 def sleep_export(spark: SparkSession, lake_dir: str, optional: bool = True) -> DataFrame:
@@ -72,4 +72,4 @@ def sleep_export(spark: SparkSession, lake_dir: str, optional: bool = True) -> D
         table = lake.read_optional_table(spark, lake_dir, lake.SLEEP_TABLE, SLEEP_TEXT)
     else:
         table = lake.read_table(spark, lake_dir, lake.SLEEP_TABLE, SLEEP_TEXT)
-    return lake.spread_coarse_input(spark, table)
+    return table

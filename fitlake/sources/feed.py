@@ -15,7 +15,7 @@ from fitlake.sources import lake
 
 def feed_batch(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The archived feed of a lake folder."""
-    return lake.spread_coarse_input(spark, lake.read_table(spark, lake_dir, lake.FEED_TABLE, FEED_ENVELOPE))
+    return lake.read_table(spark, lake_dir, lake.FEED_TABLE, FEED_ENVELOPE)
 
 
 def envelope_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,17 +31,17 @@ def envelope_stream(spark: SparkSession, folder: str, file_glob: str | None = No
     return reader.parquet(folder)
 
 
-def lake_feed_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
+def lake_feed_stream(spark: SparkSession, lake_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The archived feed of a lake folder, read as a stream from its start.
 
-    Replaying an archive stored as a few large row groups would decode on that many cores,
-    so such an archive's messages are spread round-robin first, as in the batch read.
+    The archive may be one file or a folder of files, as the archive of a running topic is.
+    `max_files_per_trigger` bounds each micro-batch of a replay.
     """
-    stream = envelope_stream(spark, lake_dir.rstrip("/"), file_glob=f"{lake.FEED_TABLE}.parquet")
-    archive = lake.read_table(spark, lake_dir, lake.FEED_TABLE, FEED_ENVELOPE)
-    if archive.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    path = lake.table_path(lake_dir, lake.FEED_TABLE)
+    files = lake.read_table(spark, lake_dir, lake.FEED_TABLE, FEED_ENVELOPE).inputFiles()
+    if any(file.endswith(f"/{lake.FEED_TABLE}.parquet") for file in files):
+        return envelope_stream(spark, lake_dir.rstrip("/"), f"{lake.FEED_TABLE}.parquet", max_files_per_trigger)
+    return envelope_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
 
 
 def kafka_stream(

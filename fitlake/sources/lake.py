@@ -50,17 +50,3 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         if _is_missing_path(error):
             return spark.createDataFrame([], schema)
         raise
-
-
-def spread_coarse_input(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread an input whose scan yields fewer splits than the cluster has cores.
-
-    A table stored as a few large Parquet row groups scans in a few tasks, and parsing (the
-    costly step for text exports and JSON messages) would run on that many cores. Only then
-    are the raw rows spread round-robin over the default parallelism; an input already
-    split wider, as any large lake is, is returned unchanged and adds no shuffle.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

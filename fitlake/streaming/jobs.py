@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from fitlake.schemas import BRONZE, GOLD, REJECTS, SILVER
 from fitlake.session import work_folder
@@ -91,7 +92,7 @@ def daily_goal_alerts(spark: SparkSession, lake_dir: str) -> DataFrame:
     _silver(spark, paths)
     silver = layers.read_layer(spark, paths.silver, SILVER)
     await_all(spark, [layers.start_goal_alerts(silver, paths.checkpoint("alerts"), path=paths.alerts)])
-    messages = spark.read.parquet(paths.alerts)
+    messages = read_folder(spark, paths.alerts, StructType([StructField("value", BinaryType())]))
     alert = F.from_json(F.col("value").cast("string"), "Id string, ActivityDate date, TotalSteps int")
     return messages.select(alert.alias("a")).select("a.*")
 

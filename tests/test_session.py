@@ -17,15 +17,3 @@ def test_scale_settings_grow_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert large["spark.sql.adaptive.enabled"] == "true"
-
-
-def test_spread_only_coarse_inputs(spark):
-    from fitlake.sources.lake import spread_coarse_input
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_coarse_input(spark, wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_coarse_input(spark, narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))

@@ -110,29 +110,29 @@ def test_sample_is_repeatable_and_sized(spark, lake_small):
         assert pool[row] >= 0
 
 
-def test_refined_quartiles_match_percentile(spark):
+def test_summary_quartiles_match_percentile(spark):
     import random
 
     rng = random.Random(3)
-    # Made-up values with ties, infinities and NaN, forced through bucket refinement.
+    # Made-up values with ties, infinities and NaN, ranked in ranges.
     values = [float(rng.choice([rng.gauss(0, 100), rng.randint(0, 4), math.inf, -math.inf, math.nan])) for _ in range(2500)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    refined = {r.column_name: r for r in stats.summary_stats(spark, df, ["x"], distinct_limit=0).collect()}["x"]
+    refined = {r.column_name: r for r in stats.summary_stats(spark, df, ["x"]).collect()}["x"]
     exact = {r.column_name: r for r in stats.summary_stats(spark, df, ["x"]).collect()}["x"]
     for q in ("q25", "q50", "q75"):
         a, b = refined[q], exact[q]
         assert (math.isnan(a) and math.isnan(b)) or a == pytest.approx(b, rel=1e-12, abs=1e-12)
 
 
-def test_refinement_with_tiny_buckets_matches_sorting(spark):
+def test_quantiles_of_few_ranges_matches_sorting(spark):
     import random
 
-    from fitlake.operators.quantiles import exact_quantiles
+    from fitlake.operators.quantiles import exact_quantiles, melted
 
     rng = random.Random(8)
     values = [float(rng.choice([rng.random() * 1e6, rng.randint(0, 9)])) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = exact_quantiles(spark, df, ["x"], [0.0, 0.1, 0.5, 0.9, 1.0], buckets=8, direct_limit=3)["x"]
+    got = exact_quantiles(melted(df, ["x"]), [0.0, 0.1, 0.5, 0.9, 1.0], ranges=8).first()["quantiles"]
     ordered = sorted(values)
     for p, value in zip([0.0, 0.1, 0.5, 0.9, 1.0], got):
         pos = p * (len(ordered) - 1)
@@ -141,12 +141,26 @@ def test_refinement_with_tiny_buckets_matches_sorting(spark):
         assert value == pytest.approx(expected, rel=1e-12)
 
 
-def test_refinement_of_values_a_few_ulps_apart(spark):
-    from fitlake.operators.quantiles import exact_quantiles
+def test_quantiles_of_values_a_few_ulps_apart(spark):
+    from fitlake.operators.quantiles import exact_quantiles, melted
 
     base = 1.0
     values = [base + k * math.ulp(base) for k in range(5) for _ in range(40)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = exact_quantiles(spark, df, ["x"], [0.5, 0.9], buckets=4, direct_limit=2)["x"]
+    got = exact_quantiles(melted(df, ["x"]), [0.5, 0.9], ranges=4).first()["quantiles"]
     ordered = sorted(values)
     assert got == [ordered[int(0.5 * (len(values) - 1))] + (ordered[100] - ordered[99]) * 0.5, ordered[179] + (ordered[180] - ordered[179]) * 0.1]
+
+
+def test_constant_column_in_many_partitions_has_no_correlation_or_density(spark):
+    df = spark.range(196, numPartitions=4).selectExpr("1.0D as a", "cast(id as double) as b")
+    cells = {(r.column_a, r.column_b): r.r for r in stats.correlation_matrix(df, ["a", "b"]).collect()}
+    assert cells == {("a", "a"): None, ("a", "b"): None, ("b", "a"): None, ("b", "b"): 1.0}
+    assert stats.kernel_density(df, "a").count() == 0
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    points = spark.range(5000).selectExpr("cast(id % 700 as int) as a", "id % 3 as b")
+    draw = lambda df: sorted(tuple(r) for r in stats.sample_points(df).collect())
+    assert draw(points.repartition(3)) == draw(points.repartition(7, "a"))
+    assert 400 < len(draw(points)) < 600

@@ -77,3 +77,25 @@ def test_watermarked_clean_layer_is_unique_and_valid(spark, lake_odd):
     assert len(keys) == len(set(keys))
     valid = inputs.valid_feed_rows(spark, lake_odd)
     assert silver.select(*valid.columns).exceptAll(valid).count() == 0
+
+
+def test_streams_read_a_feed_of_several_files(spark, lake_small, scratch):
+    spark.read.parquet(f"{lake_small}/activity_feed.parquet").repartition(3).write.parquet(f"{scratch}/activity_feed.parquet")
+    raw = lambda lake: _bag(jobs.stream_bronze(spark, lake))
+    assert raw(scratch) == raw(lake_small)
+    assert _bag(jobs.daily_goal_alerts(spark, scratch))
+
+
+def test_backfill_replaces_and_empties_only_the_days_of_its_range(spark, lake_small, scratch):
+    days = lambda rows: {str(r.ActivityDate) for r in rows.select("ActivityDate").distinct().collect()}
+    run = lambda lake, first, last: feed_jobs.backfill_clean_and_kpis(
+        spark, lake, f"{scratch}/clean", f"{scratch}/kpi", first, last
+    )
+    first = _bag(run(lake_small, "2024-02-01", "2024-02-05"))
+    assert _bag(run(lake_small, "2024-02-01", "2024-02-05")) == first
+    # The same feed without a day of the range and without one outside it.
+    feed = spark.read.parquet(f"{lake_small}/activity_feed.parquet")
+    gone = F.col("value").cast("string").rlike('"0?2/0?[25]/2024"')
+    feed.where(~gone).write.parquet(f"{scratch}/later/activity_feed.parquet")
+    assert days(run(f"{scratch}/later", "2024-02-01", "2024-02-03")) == {"2024-02-01", "2024-02-03"}
+    assert days(spark.read.parquet(f"{scratch}/kpi")) == {f"2024-02-0{d}" for d in (1, 3, 4, 5)}
