@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 WINDOW, STRIDE = 32, 24  # words of a window, and from one window's start to the next
 ROWS = 1 << 15  # rows of each hashed embedding table, of words and of character sequences
 GRAM = 5  # bytes of a character sequence
-KNOWN_SHARE = 0.005  # of the training texts must hold a word or sequence for it to have an embedding
+TELLING = 15.0  # log-likelihood ratio (G) from which a word or sequence sets toxic texts apart and has an embedding
 WIDTH = 8  # numbers in a word's or a character sequence's embedding, and of each direction's state
 TRAINING_TEXTS = 4000  # labelled texts to learn from, drawn by a hash of their id
-TRAINING_WORDS = 400  # longer texts aren't drawn for training; they are scored in full like any other
+TRAINING_WORDS = 1500  # longer texts aren't drawn for training; they are scored in full like any other
 DECAY = 0.01  # share of the parameters that each training step of rate 1 takes off
 BATCH_WORDS = 400_000  # words scored together
 SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -54,6 +54,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def summed_rows(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """A table of `count` rows, each the sum of the values that belong to it."""
+    return np.column_stack([np.bincount(rows, column, count) for column in values.T]).astype(np.float32)
+
+
 class ToxicityNet:
     """The network's parameters, its forward pass, and its training by Adam."""
 
@@ -124,7 +129,7 @@ class ToxicityNet:
         g["look"] = np.tensordot(both, d_seen, ([0, 1], [0, 1]))
         d_both = d_both + d_seen @ p["look"].T
 
-        g["state"], d_gates = np.zeros_like(p["state"]), np.zeros((2, len(x), 3 * h), dtype=np.float32)
+        g["state"], by_place = np.zeros_like(p["state"]), np.zeros((2, *at.shape, 3 * h), dtype=np.float32)
         carried = [np.zeros((len(at), h), dtype=np.float32) for _ in range(2)]
         for d, t, state, z, r, new, u, open_z in reversed(trace):
             d_state = carried[d] + d_both[t, :, d * h : (d + 1) * h]
@@ -135,25 +140,31 @@ class ToxicityNet:
             d_u = np.concatenate([d_z, d_r, d_new * r], axis=1)
             g["state"][d] += state.T @ d_u
             carried[d] = d_state * (1 - z) + d_u @ p["state"][d].T
-            np.add.at(d_gates[d], at[:, t], d_x)
+            by_place[d, :, t] = d_x
+        d_gates = np.stack([summed_rows(part.reshape(-1, 3 * h), at.ravel(), len(x)) for part in by_place])
         g["bias"] = d_gates.sum(axis=1, keepdims=True)
         g["in"] = np.stack([x.T @ d_gates[d] for d in range(2)])
         d_x = sum(d_gates[d] @ p["in"][d].T for d in range(2))
-        g["word"], g["gram"] = np.zeros_like(p["word"]), np.zeros_like(p["gram"])
-        np.add.at(g["word"], rows, d_x[:, :h])
-        np.add.at(g["gram"], grams, np.repeat(d_x[:, h:] / sizes, sizes[:, 0], axis=0))
-        g["word"] *= p["known"][0]
-        g["gram"] *= p["known"][1]
+        g["word"] = summed_rows(d_x[:, :h], rows, ROWS) * p["known"][0]
+        g["gram"] = summed_rows(np.repeat(d_x[:, h:] / sizes, sizes[:, 0], axis=0), grams, ROWS) * p["known"][1]
         return g
 
     def _open_tables(self, texts: list[str], labels: np.ndarray) -> None:
-        """Use the rows that enough texts hold; each begins with its log odds among toxic texts."""
+        """Use the rows that tell toxic from clean texts; each begins with its log odds among toxic texts.
+
+        With few labelled texts most differences are chance, and a network that sees them learns
+        the texts by heart.
+        """
         held = np.zeros((2, ROWS, 2))
         for text, label in zip(texts, labels):
             for table, rows in enumerate(word_features(words_of(text))[:2]):
                 held[table, np.unique(rows), label] += 1
-        share = (held + 1) / (np.bincount(labels, minlength=2) + 2)
-        self.p["known"] = (held.sum(axis=2, keepdims=True) >= max(3, KNOWN_SHARE * len(texts))).astype(np.float32)
+        of_kind = np.bincount(labels, minlength=2)
+        share = (held + 1) / (of_kind + 2)
+        table = np.stack([held, of_kind - held], axis=-1)  # texts of each kind with and without the row
+        expected = table.sum(axis=2, keepdims=True) * table.sum(axis=3, keepdims=True) / len(texts)
+        ratio = 2 * (table * np.log(np.where(table > 0, table, 1) / np.maximum(expected, 1e-9))).sum(axis=(2, 3))
+        self.p["known"] = (ratio >= TELLING).astype(np.float32)[:, :, None]
         for table, name in enumerate(("word", "gram")):
             self.p[name][:, 0] = np.log(share[table, :, 1] / share[table, :, 0])
 
