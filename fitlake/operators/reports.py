@@ -36,10 +36,10 @@ def sleep_orphans(sleep_totals: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
-def weekday_profile(star_view: DataFrame) -> DataFrame:
+def weekday_profile(dated_facts: DataFrame) -> DataFrame:
     """Per ISO weekday: fact rows, distinct users and mean steps, very active and sedentary minutes."""
     return (
-        star_view.where(F.col("day_of_week").isNotNull())
+        dated_facts.where(F.col("day_of_week").isNotNull())
         .groupBy("day_of_week", "day_name")
         .agg(
             F.count(F.lit(1)).alias("days"),
@@ -51,10 +51,10 @@ def weekday_profile(star_view: DataFrame) -> DataFrame:
     )
 
 
-def weekend_weekday_by_user(star_view: DataFrame) -> DataFrame:
+def weekend_weekday_by_user(dated_facts: DataFrame) -> DataFrame:
     """Per user: weekday and weekend day counts and mean steps."""
     weekend = F.col("is_weekend")
-    return star_view.groupBy("user_id").agg(
+    return dated_facts.groupBy("user_id").agg(
         F.count(F.when(~weekend, F.lit(1))).alias("weekday_days"),
         F.avg(F.when(~weekend, F.col("total_steps"))).alias("weekday_mean_steps"),
         F.count(F.when(weekend, F.lit(1))).alias("weekend_days"),
@@ -62,10 +62,9 @@ def weekend_weekday_by_user(star_view: DataFrame) -> DataFrame:
     )
 
 
-def monthly_user_summary(star_view: DataFrame, kpi_fact: DataFrame) -> DataFrame:
+def monthly_user_summary(scored_days: DataFrame) -> DataFrame:
     """Per user and calendar month: days, total and mean steps, mean warehouse score, highly active days."""
-    joined = star_view.join(kpi_fact, ["user_id", "date_key"], "left")
-    return joined.groupBy("user_id", "year", "month").agg(
+    return scored_days.groupBy("user_id", "year", "month").agg(
         F.count(F.lit(1)).alias("days"),
         F.sum("total_steps").alias("total_steps"),
         F.avg("total_steps").alias("mean_steps"),
@@ -74,13 +73,12 @@ def monthly_user_summary(star_view: DataFrame, kpi_fact: DataFrame) -> DataFrame
     )
 
 
-def activity_level_daily_counts(kpi_fact: DataFrame, date_dim: DataFrame) -> DataFrame:
+def activity_level_daily_counts(dated_kpis: DataFrame) -> DataFrame:
     """Per day and activity level: users and their share of the day's rows.
 
     The share divides by a window over each date's grouped rows (at most three levels).
     """
-    dated = kpi_fact.join(date_dim.select("date_key", "full_date"), "date_key", "left")
-    counted = dated.groupBy("full_date", "activity_level").agg(F.count(F.lit(1)).alias("users"))
+    counted = dated_kpis.groupBy("full_date", "activity_level").agg(F.count(F.lit(1)).alias("users"))
     day_total = F.sum("users").over(Window.partitionBy("full_date"))
     return counted.withColumn("share", F.col("users") / day_total)
 
@@ -124,30 +122,29 @@ def segment_daily_trend(mart: DataFrame) -> DataFrame:
 def goal_streaks(clean: DataFrame, goal: int = HIGH_STEPS) -> DataFrame:
     """Per user: days reaching the step goal, their runs of consecutive days, the longest and the latest run.
 
-    Consecutive goal days share `day - rank` (gaps and islands). The rank is a window per
-    user over the user's goal days, at most one row per calendar day, so a window holds
-    the user's calendar span, not the user's message volume. Users without a goal day
-    have zero counts and null run dates.
+    Consecutive goal days share `day - rank` (gaps and islands); a user's other days form one
+    group without a run, so that users without a goal day keep their row, with zero counts
+    and null run dates. The rank is a window per user over at most one row per calendar day,
+    so a window holds the user's calendar span, not the user's message volume.
     """
-    goal_days = clean.where(F.col("TotalSteps") >= goal).select("Id", "ActivityDate")
-    rank = F.row_number().over(Window.partitionBy("Id").orderBy("ActivityDate"))
-    islands = goal_days.withColumn("_island", F.date_sub(F.col("ActivityDate"), rank))
+    reached = F.col("TotalSteps") >= goal
+    rank = F.count(F.when(reached, F.lit(1))).over(Window.partitionBy("Id").orderBy("ActivityDate")).cast("int")
+    islands = clean.select("Id", "ActivityDate", F.when(reached, F.date_sub("ActivityDate", rank)).alias("_island"))
+    in_run = F.col("_island").isNotNull()
     runs = islands.groupBy("Id", "_island").agg(
-        F.count(F.lit(1)).alias("_length"), F.max("ActivityDate").alias("_end")
+        F.count(F.when(in_run, F.lit(1))).alias("_length"), F.max(F.when(in_run, F.col("ActivityDate"))).alias("_end")
     )
     per_user = runs.groupBy("Id").agg(
         F.sum("_length").alias("goal_days"),
-        F.count(F.lit(1)).alias("streaks"),
+        F.count("_end").alias("streaks"),
         F.max("_length").alias("longest_streak"),
-        F.max(F.struct(F.col("_end"), F.col("_length"))).alias("_latest"),
+        F.max(F.when(in_run, F.struct("_end", "_length"))).alias("_latest"),
     )
-    users = clean.select("Id").distinct()
-    joined = users.join(per_user, "Id", "left")
-    return joined.select(
+    return per_user.select(
         "Id",
-        F.coalesce(F.col("goal_days"), F.lit(0).cast("bigint")).alias("goal_days"),
-        F.coalesce(F.col("streaks"), F.lit(0).cast("bigint")).alias("streaks"),
-        F.coalesce(F.col("longest_streak"), F.lit(0).cast("bigint")).alias("longest_streak"),
+        "goal_days",
+        "streaks",
+        "longest_streak",
         F.coalesce(F.col("_latest._length"), F.lit(0).cast("bigint")).alias("latest_streak"),
         F.col("_latest._end").alias("latest_streak_end"),
     )
@@ -174,18 +171,16 @@ def weekly_user_trend(clean: DataFrame) -> DataFrame:
     """Per user and ISO week (starting Monday): days, mean steps, and the change from the week before.
 
     The previous week is the calendar week just before; its figures are null when the user
-    has no rows in it. Weeks pair by an equi-join on (Id, week start - 7 days).
+    has no rows in it. The window holds one row per week of a user.
     """
     week = F.date_trunc("week", F.col("ActivityDate")).cast("date")
     weekly = clean.groupBy("Id", week.alias("week_start")).agg(
         F.count(F.lit(1)).alias("days"), F.avg("TotalSteps").alias("mean_steps")
     )
-    previous = weekly.select(
-        "Id",
-        F.date_add(F.col("week_start"), 7).alias("week_start"),
-        F.col("mean_steps").alias("previous_mean_steps"),
-    )
-    return weekly.join(previous, ["Id", "week_start"], "left").select(
+    before = F.lag(F.struct("week_start", "mean_steps")).over(Window.partitionBy("Id").orderBy("week_start"))
+    adjoins = F.date_add("_before.week_start", 7) == F.col("week_start")
+    paired = weekly.withColumn("_before", before)
+    return paired.withColumn("previous_mean_steps", F.when(adjoins, F.col("_before.mean_steps"))).select(
         "Id",
         "week_start",
         "days",
@@ -199,21 +194,24 @@ def segment_transitions(clean: DataFrame) -> DataFrame:
     """Users whose monthly step segment differs from the calendar month before, with both segments.
 
     A month's segment applies the user-segment thresholds to the mean daily steps of the
-    user's rows in that month. Months pair by an equi-join on (Id, previous month).
+    user's rows in that month. The window holds one row per month of a user.
     """
     month = F.trunc(F.col("ActivityDate"), "month")
     monthly = clean.groupBy("Id", month.alias("month")).agg(F.avg("TotalSteps").alias("mean_steps"))
     monthly = monthly.withColumn("segment", step_segment(F.col("mean_steps")))
-    previous = monthly.select(
-        "Id",
-        F.add_months(F.col("month"), 1).alias("month"),
-        F.col("segment").alias("previous_segment"),
-        F.col("mean_steps").alias("previous_mean_steps"),
-    )
+    before = F.lag(F.struct("month", "segment", "mean_steps")).over(Window.partitionBy("Id").orderBy("month"))
     return (
-        monthly.join(previous, ["Id", "month"])
-        .where(~F.col("segment").eqNullSafe(F.col("previous_segment")))
-        .select("Id", "month", "previous_segment", "segment", "previous_mean_steps", "mean_steps")
+        monthly.withColumn("_before", before)
+        .where(F.add_months("_before.month", 1) == F.col("month"))
+        .where(~F.col("segment").eqNullSafe(F.col("_before.segment")))
+        .select(
+            "Id",
+            "month",
+            F.col("_before.segment").alias("previous_segment"),
+            "segment",
+            F.col("_before.mean_steps").alias("previous_mean_steps"),
+            "mean_steps",
+        )
     )
 
 
@@ -222,17 +220,17 @@ def retention_cohorts(clean: DataFrame) -> DataFrame:
 
     A user's cohort is the week of their first clean day; week_offset counts weeks since
     it (0 is the cohort week); share = active users / cohort size. Each user-week counts
-    once, so repeated days in a week do not weigh.
+    once, so repeated days in a week do not weigh. All of a cohort is active in its own week,
+    so that week's count is the cohort's size.
     """
     user_weeks = clean.select("Id", F.date_trunc("week", F.col("ActivityDate")).cast("date").alias("week")).distinct()
-    cohorts = user_weeks.groupBy("Id").agg(F.min("week").alias("cohort_week"))
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
     active = (
-        user_weeks.join(cohorts, "Id")
+        user_weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("Id")))
         .groupBy("cohort_week", (F.datediff(F.col("week"), F.col("cohort_week")) / 7).cast("int").alias("week_offset"))
         .agg(F.count(F.lit(1)).alias("active_users"))
     )
-    return active.join(sizes, "cohort_week").select(
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_users", size).select(
         "cohort_week",
         "week_offset",
         "cohort_users",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,31 +74,25 @@ def feed_unknown_fields(spark: SparkSession, lake_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Row counts of the feed, raw, valid, rejected, clean and KPI layers.
 
-    The feed count reads no columns; raw, valid and rejected counts come from one pass
-    over the decoded, classified messages; clean and KPI counts from the deduplicated layer.
+    The first four come from one pass over the decoded, classified messages (the raw layer
+    holds each message of the feed), the clean and KPI counts from one over the clean layer.
     """
-    messages = feed_batch(spark, lake_dir)
-    classified = feed.classify_messages(messages)
+    classified = feed.classify_messages(feed_batch(spark, lake_dir))
     valid = F.col("reason").isNull()
     decoded = classified.agg(
+        F.count("offset").alias("feed"),
         F.count(F.lit(1)).alias("raw"),
         F.count(F.when(valid, F.lit(1))).alias("valid"),
         F.count(F.when(~valid, F.lit(1))).alias("rejected"),
     )
-    clean = inputs.clean_rows(spark, lake_dir)
-
-    def layer(name: str, counted: DataFrame, column: str = "rows") -> DataFrame:
-        return counted.select(F.lit(name).alias("layer"), F.col(column).alias("rows"))
-
-    return reduce(
-        DataFrame.unionByName,
-        [
-            layer("feed", messages.agg(F.count(F.lit(1)).alias("rows"))),
-            *[layer(n, decoded, n) for n in ("raw", "valid", "rejected")],
-            layer("clean", clean.agg(F.count(F.lit(1)).alias("rows"))),
-            layer("kpi", kpis.daily_kpis(clean).agg(F.count(F.lit(1)).alias("rows"))),
-        ],
-    )
+    per_kpi = inputs.clean_rows(spark, lake_dir).groupBy(*kpis.KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    kept = per_kpi.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("clean"), F.count(F.lit(1)).alias("kpi"))
+
+    def layers(counts: DataFrame) -> DataFrame:
+        each = F.array(*[F.struct(F.lit(n).alias("layer"), F.col(n).alias("rows")) for n in counts.columns])
+        return counts.select(F.inline(each))
+
+    return layers(decoded).unionByName(layers(kept))
 
 
 def backfill_clean_and_kpis(
