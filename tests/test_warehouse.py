@@ -6,6 +6,7 @@ import datetime as dt
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from fitlake.operators import warehouse
@@ -107,3 +108,12 @@ def test_unknown_fields_match_brute_force(spark, lake_small):
                 entry[3] = max(entry[3] or 0, len(value))
     got = {r.field: [r.messages, r.first_seen, r.last_seen, r.max_chars] for r in feed.feed_unknown_fields(spark, lake_small).collect()}
     assert got == expected
+
+
+def test_a_load_with_key_violations_fails_and_counts_them(spark, lake_odd, monkeypatch):
+    # Made up for the test: a loaded star schema has no repeated keys of its own.
+    rows = [("dim_user", str(i), 2) for i in range(7)] + [("fact_sleep", None, 3)]
+    repeated = spark.createDataFrame(rows, "table_name string, key_value string, rows bigint")
+    monkeypatch.setattr(warehouse, "primary_key_violations", lambda tables: repeated)
+    with pytest.raises(ValueError, match="of dim_user: 7 values, the first is 0; primary key of fact_sleep: 1 values, the first is NULL"):
+        warehouse_jobs.star_schema_load(spark, lake_odd)
