@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from fitlake.llm.common import saved
 
 LINES = 48  # random lines
-COLLISIONS = 30  # windows that must hold a vector for it to become a candidate
-FIRST_WIDTH = 0.12  # half of the first window, in deviations of a block's projections
-WIDENING = 1.5  # factor from one round to the next
-CANDIDATES = 150  # windows widen until this many candidates of a block are found, beside the answers
+COLLISIONS = 43  # windows that must hold a vector for it to become a candidate
+FIRST_WIDTH = 0.5  # half of the first window, in deviations of a block's projections
+WIDENING = 1.2  # factor from one round to the next
+#: Windows widen until this many candidates of a block are found, beside the answers. Vectors spread
+#: evenly over 64 dimensions need about 2500 in a full block for nine of ten true neighbours.
+CANDIDATES = 3000
+ROUNDS = 24  # after these, every vector of the block is a candidate
 BLOCK = 8192  # vectors of one sorted index
 QUERY_BLOCK = 2048  # queries answered by one task at a time
 
@@ -47,31 +50,39 @@ class SortedLines:
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, LINES))
         rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
         on_lines = np.column_stack([vectors, rest]) / longest @ self.lines
-        self.order = np.argsort(on_lines, axis=0, kind="stable")
-        self.places = np.take_along_axis(on_lines, self.order, axis=0)
+        order = np.argsort(on_lines, axis=0, kind="stable")
+        self.places = np.take_along_axis(on_lines, order, axis=0)
+        self.ranks = np.empty((LINES, len(vectors)), dtype=np.int32 if len(vectors) > 32767 else np.int16)
+        np.put_along_axis(self.ranks, order.T, np.arange(len(vectors), dtype=self.ranks.dtype)[None], axis=1)
         self.width = FIRST_WIDTH * max(on_lines.std(), 1e-9)
 
     def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query the ids and inner products of its k best candidates, its own id left out."""
         centres = queries / np.linalg.norm(queries, axis=1, keepdims=True) @ self.lines[:-1]
-        rounds = [self._windows(centres, self.width * WIDENING**r) for r in range(24)]
+        rounds: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def candidates(q: int, r: int) -> np.ndarray:
+            if r == ROUNDS:
+                return np.arange(len(self.ids))
+            if r == len(rounds):
+                rounds.append(self._windows(centres, self.width * WIDENING**r))
+            low, high = (cut[q, :, None] for cut in rounds[r])
+            hits = ((self.ranks >= low) & (self.ranks < high)).view(np.uint8).sum(0, dtype=np.uint8)
+            return np.flatnonzero(hits >= COLLISIONS)
+
+        r = 0  # most queries end in the round of the one before, so the search for theirs begins there
         for q, vector in enumerate(queries):
-            hits = np.zeros(len(self.ids), dtype=np.int32)
-            seen = [(int(p), int(p)) for p in rounds[0][0][q]]
-            for low, high in rounds:
-                new = []
-                for line, (a, b) in enumerate(seen):
-                    lo, hi = int(low[q, line]), int(high[q, line])
-                    new += [self.order[lo:a, line], self.order[b:hi, line]]
-                    seen[line] = (lo, hi)
-                hits += np.bincount(np.concatenate(new), minlength=len(hits)).astype(np.int32)
-                found = np.flatnonzero(hits >= COLLISIONS)
-                if len(found) > k + CANDIDATES:
-                    break
-            else:
-                found = np.arange(len(hits))
+            found = candidates(q, r)
+            while r and len(found) > k + CANDIDATES and len(fewer := candidates(q, r - 1)) > k + CANDIDATES:
+                found, r = fewer, r - 1
+            while r < ROUNDS and len(found) <= k + CANDIDATES:
+                r += 1
+                found = candidates(q, r)
             found = found[self.ids[found] != own[q]]
             products = self.vectors[found] @ vector
+            if len(found) > k:  # only what ties with the k-th best or beats it is sorted
+                enough = products >= np.partition(products, -k)[-k]
+                found, products = found[enough], products[enough]
             best = np.lexsort((self.ids[found], -products))[:k]
             yield self.ids[found[best]], products[best]
 
@@ -79,7 +90,8 @@ class SortedLines:
         cut = lambda at, side: np.column_stack(
             [np.searchsorted(self.places[:, j], at[:, j], side) for j in range(LINES)]
         )
-        return cut(centres - half, "left"), cut(centres + half, "right")
+        low, high = cut(centres - half, "left"), cut(centres + half, "right")
+        return low.astype(self.ranks.dtype), high.astype(self.ranks.dtype)
 
 
 def nearest(vectors: DataFrame, id_col: str, vector_col: str, queries: DataFrame, k: int = 20) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from fitlake.llm.collisions import nearest
+from fitlake.llm.collisions import BLOCK, nearest
 
 
 def test_recall_order_and_unusable_vectors(spark):
@@ -27,3 +28,18 @@ def test_recall_order_and_unusable_vectors(spark):
         assert np.allclose(group["score"], products[group["vec_id"]])
     assert hits >= 0.9 * 20 * 30
     assert nearest(table.limit(0), "vec_id", "embedding", table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_recall_in_full_blocks(spark, blocks):
+    vectors = np.random.default_rng(5).standard_normal((blocks * BLOCK, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    queries = range(0, len(vectors), len(vectors) // 64)
+    found = nearest(table, "vec_id", "embedding", table.filter(table["vec_id"].isin(*queries)), 20).toPandas()
+    hits = 0
+    for query in queries:
+        products = vectors @ vectors[query]
+        products[query] = -np.inf
+        hits += len(set(np.argsort(-products)[:20]) & set(found.loc[found["query_id"] == query, "vec_id"]))
+    assert hits >= 0.9 * 20 * len(queries)
