@@ -184,3 +184,9 @@ def test_main_text_without_boilerplate(spark):
     rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", "")], "page_id int, url string, html string")
     found = {r["page_id"]: r for r in extract_pages(rows, "page_id", "url", "html").collect()}
     assert found[1]["n_chars"] == len(found[1]["text"]) and found[2]["text"] == found[3]["text"] == ""
+
+
+@pytest.mark.parametrize("icon", ["<svg class='i'/>", "<svg aria-label='a > b' />", "<svg class='i'><path d='M0'/><title>No</title></svg>"])
+def test_text_after_an_icon_stays(icon):
+    page = f"<body><article><p>One part of it.</p>{icon}<p>Two parts {icon}of it.</p></article></body>"
+    assert ContentModel(labelled_pages()).extract(page) == "One part of it.\n\nTwo parts of it."
