@@ -1,12 +1,16 @@
 """Licences of files: sparse TF-IDF cosine to notice templates, then inheritance from parent folders.
 
-A file's own licence is the template closest to one of its header lines or, for a licence
-file (LICENSE, COPYING, NOTICE), to its whole text as well. Files without one inherit the licence of
-the licence file in the nearest folder above them.
+A file's own licence is the full licence text closest to the whole of a licence file (LICENSE,
+COPYING, NOTICE) or to the comment that begins another file; else the notice closest to one of
+its header lines or sentences. Files without one inherit the licence of the licence file in the
+nearest folder above them.
 """
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files as resources
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +36,60 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Released into the public domain under CC0 1.0"),
+    ("Apache-2.0", "Apache License Version 2.0"),
+    (
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
+    ),
+    ("MIT", "The MIT License"),
+    ("MIT", "This project is licensed under the MIT License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-2-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"),
+    ("GPL-1.0-or-later", "GNU General Public License"),  # without a version, every version applies
+    ("LGPL-2.1-or-later", "GNU Lesser General Public License"),
+    ("GPL-2.0-only", "GNU General Public License version 2"),
+    ("GPL-2.0-or-later", "SPDX-License-Identifier: GPL-2.0-or-later"),
+    ("GPL-3.0-only", "GNU General Public License version 3"),
+    ("GPL-3.0-or-later", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("LGPL-2.1-only", "GNU Lesser General Public License version 2.1"),
+    ("LGPL-2.1-only", "SPDX-License-Identifier: LGPL-2.1-only"),
+    ("LGPL-2.1-or-later", "SPDX-License-Identifier: LGPL-2.1-or-later"),
+    ("LGPL-3.0-only", "SPDX-License-Identifier: LGPL-3.0-only"),
+    ("LGPL-3.0-or-later", "SPDX-License-Identifier: LGPL-3.0-or-later"),
+    ("AGPL-3.0-only", "GNU Affero General Public License version 3"),
+    ("AGPL-3.0-only", "SPDX-License-Identifier: AGPL-3.0-only"),
+    ("AGPL-3.0-or-later", "SPDX-License-Identifier: AGPL-3.0-or-later"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    *(
+        (
+            f"{short}-{version}{'.0' * (version != '2.1')}-or-later",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+            f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+            "any later version",
+        )
+        for short, name, versions in (
+            ("GPL", "General Public License", "2 3"), ("LGPL", "Lesser General Public License", "2.1 3"),
+            ("AGPL", "Affero General Public License", "3"),
+        )
+        for version in versions.split()
+    ),
 ]
 
+
+def full_texts() -> list[tuple[str, str]]:
+    """The whole texts of common licences, by SPDX identifier."""
+    kept = (resources("fitlake.llm") / "licenses").iterdir()
+    texts = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in kept if f.name.endswith(".txt")}
+    # The Affero licence is nearly the GPL under another name, and the name tells them apart.
+    affero = re.sub("(?i)(GNU) (General Public License)", r"\1 Affero \2", texts["GPL-3.0-only"])
+    return sorted((texts | {"AGPL-3.0-only": affero}).items())
+
+
 #: A header line names a licence with one of these; each template has at least one.
 HEADER = r"(?i)licen[sc]e|permission|public domain|copyright"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)([.-][^/]*)?$"
@@ -42,6 +98,13 @@ SIMILAR = 0.7
 
 #: Where one header line or sentence ends and the next begins.
 HEADER_END = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
+#: The same for joined lines, whose paragraphs end with the character U+2029.
+SENTENCE_END = r"\u2029|(?<=[.!?])\s+(?=\p{Lu})"
+#: Line breaks with the comment marks that follow; an empty line may hold such marks.
+EMPTY_LINE = r"\n[^\p{L}\p{N}\n]*+(?=\n)"
+LINE_BREAK = r"\n[^\p{L}\p{N}\n\u2029]*+"
+#: Lines up to the first that begins with no comment mark.
+FIRST_LINES = r"(?s)\A(.*?)(?:(?:\A|\n)[ \t]*+[^\s#/*;%-]|\z)"
 
 
 def _terms(text: Column) -> Column:
@@ -55,7 +118,7 @@ def _idf(notices: int, holding: Column) -> Column:
 
 def _vectors(templates: DataFrame, notices: int) -> DataFrame:
     """license, notice, term, idf, weight: a TF-IDF vector of length one for each notice."""
-    terms = templates.select("license", "notice", F.explode(_terms(F.col("notice"))).alias("term"))
+    terms = templates.select("license", "notice", F.explode(_terms(F.col("text"))).alias("term"))
     counted = terms.groupBy("license", "notice", "term").agg(F.count("*").alias("tf"))
     raw = counted.withColumn("idf", _idf(notices, F.count("*").over(Window.partitionBy("term"))))
     length = F.sqrt(F.sum((F.col("tf") * F.col("idf")) ** 2).over(Window.partitionBy("notice")))
@@ -63,31 +126,50 @@ def _vectors(templates: DataFrame, notices: int) -> DataFrame:
 
 
 def similar_notices(passages: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """passage, license, similarity: the closest template of each distinct passage, if close enough."""
-    spark, n = passages.sparkSession, len(templates)
-    vectors = _vectors(spark.createDataFrame(templates, "license string, notice string"), n)
+    """key, license, similarity: the closest template of each passage (key, passage), if close enough.
+
+    Words that no template has, such as a project's name, weigh as little as the most common word
+    of the templates.
+    """
+    rows = [(n, *template) for n, template in enumerate(templates)]
+    table = passages.sparkSession.createDataFrame(rows, "notice int, license string, text string")
+    vectors = saved(_vectors(table, len(rows)))
+    least = vectors.agg(F.min("idf")).first()[0]
     terms = F.broadcast(vectors.select("term", "idf").distinct())  # as many as the templates have
     found = (
-        passages.select("passage", F.explode(_terms(F.col("passage"))).alias("term"))
-        .groupBy("passage", "term").agg(F.count("*").alias("n"))
+        passages.select("key", F.explode(_terms(F.col("passage"))).alias("term"))
+        .groupBy("key", "term").agg(F.count("*").alias("n"))
         .join(terms, "term", "left")
-        .withColumn("part", F.col("n") * F.coalesce("idf", _idf(n, F.lit(0))))
+        .withColumn("part", F.col("n") * F.coalesce("idf", F.lit(least)))
     )
-    length = found.groupBy("passage").agg(F.sqrt(F.sum(F.col("part") ** 2)).alias("length"))
+    length = found.groupBy("key").agg(F.sqrt(F.sum(F.col("part") ** 2)).alias("length"))
     products = (
         found.join(F.broadcast(vectors.select("license", "notice", "term", "weight")), "term")
-        .groupBy("passage", "license", "notice").agg(F.sum(F.col("part") * F.col("weight")).alias("product"))
+        .groupBy("key", "license", "notice").agg(F.sum(F.col("part") * F.col("weight")).alias("product"))
     )
     return (
-        products.join(length, "passage")
-        .withColumn("similarity", F.col("product") / F.col("length"))
+        products.join(length, "key")
+        .withColumn("similarity", F.round(F.col("product") / F.col("length"), 9))
         .filter(F.col("similarity") >= SIMILAR)
-        .groupBy("passage")
+        .groupBy("key")
         .agg(F.max(F.struct("similarity", "license")).alias("best"))
-        .select("passage", "best.*")
+        .select("key", "best.*")
     )
 
 
+def _headers(text: Column) -> Column:
+    """The lines that name a licence, and the sentences that do when the lines of a paragraph are joined."""
+    joined = F.regexp_replace(F.regexp_replace(text, EMPTY_LINE, "\u2029"), LINE_BREAK, " ")
+    naming = lambda parts: F.filter(parts, lambda part: part.rlike(HEADER))
+    return F.array_union(naming(F.split(text, HEADER_END)), naming(F.split(joined, SENTENCE_END)))
+
+
+def _first_comment(text: Column) -> Column:
+    """The comment that a file begins with; empty if it begins otherwise."""
+    block = F.substring_index(text, "*/", 1)
+    return F.when(text.rlike(r"\A\s*/\*"), block).otherwise(F.regexp_extract(text, FIRST_LINES, 1))
+
+
 def scan_licenses(files: DataFrame, id_col: str, path_col: str, text_col: str) -> DataFrame:
     """The id and path of every file with license, similarity, origin and origin_path.
 
@@ -101,17 +183,22 @@ def scan_licenses(files: DataFrame, id_col: str, path_col: str, text_col: str) -
     folder = F.regexp_extract(F.coalesce("path", F.lit("")), r"(?s)^(.*)/", 1)
     is_license = F.coalesce(F.col("path"), F.lit("")).rlike(LICENSE_FILE)
     naming = rows.filter(F.col("text").rlike(HEADER)).withColumn("is_license", is_license)
-    lines = F.filter(F.split("text", HEADER_END), lambda line: line.rlike(HEADER))
+    whole = F.when(F.col("is_license"), F.col("text")).otherwise(_first_comment(F.col("text")))
+    part = lambda full, passage: F.struct(F.lit(full).alias("full"), passage.alias("passage"))
+    parts = F.array_append(F.transform(_headers(F.col("text")), lambda line: part(False, line)), part(True, whole))
     passages = saved(
-        naming.select(
-            "id", "path", F.explode(F.when(F.col("is_license"), F.array_append(lines, F.col("text"))).otherwise(lines))
-            .alias("passage")
-        )
+        naming.select("id", "path", F.explode(parts).alias("part"))
+        .select("id", "path", "part.*").filter(F.col("passage") != "")
+        .withColumn("key", F.sha2("passage", 256))
     )
+    similar = lambda full, templates: similar_notices(
+        passages.filter(F.col("full") == full).select("key", "passage").dropDuplicates(["key"]), templates
+    ).withColumn("full", F.lit(full))
     own = saved(
-        passages.join(similar_notices(passages.select("passage").distinct()), "passage")
-        .groupBy("id", "path").agg(F.max(F.struct("similarity", "license")).alias("own"))
-        .select("id", "path", "own.*")
+        passages.select("id", "path", "key", "full")
+        .join(similar(False, TEMPLATES).union(similar(True, full_texts())), ["key", "full"])
+        .groupBy("id", "path").agg(F.max(F.struct("full", "similarity", "license")).alias("own"))
+        .select("id", "path", "own.similarity", "own.license")
     )
 
     best = F.max_by(F.struct("license", "similarity", "path"), F.struct("similarity", "path"))

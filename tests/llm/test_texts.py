@@ -158,6 +158,27 @@ def test_licences_of_headers_files_and_parent_folders(spark):
     }
 
 
+def test_licences_of_full_texts_and_usual_headers(spark):
+    texts = dict(license_scan.full_texts())
+    gpl = (
+        "# Frob is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\n# Frob is distributed in the "
+        "hope that it will be useful,\n# but WITHOUT ANY WARRANTY.  See the\n# GNU General Public License for more details.\nx = 1\n"
+    )
+    mit = "".join(f"// {line}\n" for line in texts["MIT"].splitlines()[2:])
+    expected = {f"{name}/LICENSE": (f"Copyright 2020 Some Body\n\n{text}", name) for name, text in texts.items()} | {
+        f"{name}/src/a.py": ("x = 1", name) for name in texts
+    } | {
+        "a.py": (gpl, "GPL-3.0-or-later"), "b.c": (f"{mit}int x;\n", "MIT"), "c.md": ("This project is licensed under the MIT License.", "MIT"),
+        "d.txt": ("Mozilla Public License Version 2.0", "MPL-2.0"), "e.txt": ("BSD 3-Clause License", "BSD-3-Clause"),
+        "f.js": ("// SPDX-License-Identifier: MPL-2.0", "MPL-2.0"), "g.txt": ("Distributed under the MIT license, see LICENSE for details", "MIT"),
+        "h.txt": ("He studied at MIT and then got a license to drive.", None), "i.txt": ("# Copyright 2020 Some Body\nx = 1", None),
+    }
+    files = spark.createDataFrame([(path, text) for path, (text, _) in expected.items()], "path string, text string")
+    found = license_scan.scan_licenses(files.withColumn("id", F.col("path")), "id", "path", "text")
+    assert {r["path"]: r["license"] for r in found.collect()} == {path: name for path, (_, name) in expected.items()}
+
+
 def test_toxicity_learns_insults_on_held_out_texts():
     pick = np.random.default_rng(4)
     # Made-up filler words; "zorgle" and "blimfat" play the insults.
