@@ -202,7 +202,9 @@ def _heavy(docs: DataFrame, shards: int) -> dict[int, int]:
     """
     if shards < 4:
         return {}
-    words = docs.filter(F.rand(1) < 0.02).select(F.explode(F.split(ascii_lower(F.col("text")), r"[\x20\x09-\x0D]+")).alias("word"))
+    split = F.split(ascii_lower(F.coalesce("text", F.lit(""))), r"[\x20\x09-\x0D]+")
+    tokens = F.array_append(split, F.lit(END.decode()))  # the end token is the context of each first word
+    words = docs.filter(F.rand(1) < 0.02).select(F.explode(tokens).alias("word"))
     counted = saved(words.groupBy("word").count())
     total = counted.agg(F.sum("count")).first()[0] or 0
     found = counted.filter((F.col("count") > total / (4 * shards)) & (F.col("word") != "")).collect()

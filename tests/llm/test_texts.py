@@ -117,6 +117,16 @@ def test_scores_equal_direct_counts(spark, odd, tmp_path):
         assert row["score"] == pytest.approx(sum(log10(both(*p)) for p in zip([b" ", *text], text)), rel=1e-3, abs=1e-3)
 
 
+def test_first_words_are_divided_over_shards(spark, tmp_path, monkeypatch):
+    spark.range(4000).selectExpr("id", "concat('a', id % 900, ' b', id % 700) AS text").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    assert ngram_trie._heavy(docs, 8)[ngram_trie.xxhash.xxh64_intdigest(ngram_trie.END)] > 1
+    scores = lambda: {r["id"]: r["score"] for r in ngram_trie.score_texts(docs, "id", "text", F.lit(True)).collect()}
+    whole = scores()
+    monkeypatch.setattr(ngram_trie, "SHARD_CHARS", 4000)
+    assert scores() == pytest.approx(whole, rel=1e-3)
+
+
 def test_shards_are_even_gapless_and_keep_small_groups_together(spark):
     rows = [(i, f"text {i % 2500}", 50 + i % 97) for i in range(4000)] + [(i, "hot", 60) for i in range(4000, 6000)]
     rows += [(None, None, None)]
