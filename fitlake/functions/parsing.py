@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType
 
 from fitlake.schemas import MEASURE_TYPES
 
@@ -34,10 +35,13 @@ def typed_measures(prefix: str = "") -> dict[str, Column]:
     are not ints, while `NaN` and `Infinity` are doubles. Forms of program code (`1.5d`,
     `0x1p3`) are not numbers.
     """
-    code = lambda text: text.rlike(r"(?i)0x|[0-9.][df]\s*\z")
-    return {
-        name: F.when(~code(F.col(prefix + name)), F.col(prefix + name).try_cast(dtype)) for name, dtype in MEASURE_TYPES
-    }
+    return {name: typed_measure(F.col(prefix + name), dtype) for name, dtype in MEASURE_TYPES}
+
+
+def typed_measure(text: Column, dtype: DataType) -> Column:
+    """One measure of an activity record cast from text; see `typed_measures`."""
+    number = text.try_cast(dtype)
+    return F.when(~text.rlike(r"[xX]|[0-9.][dDfF]\s*\z"), number) if dtype == DoubleType() else number
 
 
 def _parse_wall_clock_utc(text: Column, fmt: str) -> Column:
@@ -63,3 +67,44 @@ def parse_ingestion_time(text: Column) -> Column:
 def decoded_text(value: Column) -> Column:
     """Message bytes as UTF-8 text, with invalid bytes replaced by U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
+
+
+# White space that may surround a JSON text, and a JSON number.
+_JSON_SPACE = r"[ \t\n\r]"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+# The member that `sealed_object` adds; its name is not one that a producer would use.
+SEAL = "__end_of_object__"
+
+# What the JSON parser accepts beyond the standard unless told not to.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def sealed_object(text: Column) -> Column:
+    """The text of a JSON object with members, with one more, SEAL, put before its last brace.
+
+    A JSON parser stops at the end of the first value and ignores what follows. Text after the
+    object therefore leaves the seal outside it: a parsed object without the member SEAL was
+    not the whole text. Text that does not end in a brace is left as it is.
+    """
+    seal = f',"{SEAL}":"1"}}'
+    without_brace = F.left(text, F.char_length(text) - 1)
+    return F.when(text.endswith("}"), F.concat(without_brace, F.lit(seal))).otherwise(
+        F.regexp_replace(text, rf"\}}{_JSON_SPACE}+\z", seal)
+    )
+
+
+def is_empty_object(text: Column) -> Column:
+    """Whether a text is a JSON object without members."""
+    return text.rlike(rf"\A{_JSON_SPACE}*\{{{_JSON_SPACE}*\}}{_JSON_SPACE}*\z")
+
+
+def quoted_numbers(text: Column, members: list[str]) -> Column:
+    """A JSON text in which the numbers of the named members are strings, so that their digits stay as sent.
+
+    Read as a number, 7.10 would come back as 7.1 and 1E2 as 100.0.
+    """
+    names = "|".join(members)
+    pattern = rf'("(?:{names})"{_JSON_SPACE}*:{_JSON_SPACE}*)({_JSON_NUMBER})(?={_JSON_SPACE}*[,}}])'
+    has_numbers = text.rlike(rf'"{_JSON_SPACE}*:{_JSON_SPACE}*[-0-9]')  # most messages hold strings only
+    return F.when(has_numbers, F.regexp_replace(text, pattern, r'$1"$2"')).otherwise(text)

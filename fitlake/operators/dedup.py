@@ -33,10 +33,15 @@ def ordered_row() -> Column:
 
 def dedup_user_day(valid: DataFrame) -> DataFrame:
     """One valid row per (Id, ActivityDate): the winner's columns, unchanged."""
-    best = valid.groupBy(*KEY).agg(F.min(ordered_row()).alias("_w"))
+    return row_of_winner(valid.groupBy(*KEY).agg(F.min(ordered_row()).alias("_w")))
+
+
+def row_of_winner(best: DataFrame, *others: str) -> DataFrame:
+    """The clean rows of keys with their least `ordered_row` in column _w, and other columns to keep."""
     return best.select(
         *KEY,
         *[F.col(f"_w.{c}").alias(c) for c in MEASURES],
         F.col("_w.ingestion_timestamp").alias("ingestion_timestamp"),
         F.col("_w._broker").alias("kafka_timestamp"),
-    ).select(*FEED_TYPED.fieldNames())
+        *others,
+    ).select(*FEED_TYPED.fieldNames(), *others)

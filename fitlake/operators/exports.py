@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegerType
 
-from fitlake.functions.parsing import parse_activity_date, parse_sleep_timestamp, typed_measures, utc_date
-from fitlake.schemas import ACTIVITY_FIELDS, ACTIVITY_TYPED, SLEEP_MEASURES
+from fitlake.functions.parsing import parse_activity_date, parse_sleep_timestamp, typed_measure, typed_measures, utc_date
+from fitlake.schemas import ACTIVITY_FIELDS, ACTIVITY_TYPED, MEASURE_TYPES, SLEEP_MEASURES
 
 KEY = ["Id", "ActivityDate"]
 
@@ -61,3 +64,52 @@ def activity_key_violations(raw: DataFrame) -> DataFrame:
     return per_key.where((F.col("rows") > 1) | F.col("_day").isNull()).select(
         "Id", F.col("_day").alias("ActivityDate"), "rows", "distinct_lines"
     )
+
+
+PROFILE_COUNTS = ["rows", "nulls", "empty_texts", "unreadable", "readable", "not_finite", "negative", "distinct_values"]
+
+
+def quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column of the raw exports: missing, empty, unreadable, non-finite, negative and distinct values.
+
+    `tables` has the text tables by name. Each line is spread into its (column, text) pairs once, and
+    equal texts are counted before anything is read from them, so that all columns' exact distinct
+    counts come from the same pass. A column of an empty table has zeros.
+    """
+    types = dict(MEASURE_TYPES) | {c: IntegerType() for c in SLEEP_MEASURES}
+
+    def texts(name: str, raw: DataFrame) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in raw.columns])
+        return raw.select(F.lit(name).alias("table_name"), F.inline(pairs))
+
+    def number(dtype: DataType) -> Column:
+        """The text as a number of the type, for columns of that type."""
+        of_type = F.col("column_name").isin(*[c for c, t in types.items() if t == dtype])
+        return F.when(of_type, typed_measure(F.col("text"), dtype).cast("double"))
+
+    column = F.col("column_name")
+    value = F.coalesce(number(IntegerType()), number(DoubleType()))
+    readable = (
+        F.when(column == "Id", F.lit(True))
+        .when(column == "ActivityDate", parse_activity_date(F.col("text")).isNotNull())
+        .when(column == "SleepDay", parse_sleep_timestamp(F.col("text")).isNotNull())
+        .otherwise(value.isNotNull())
+    )
+    finite = ~F.isnan(value) & (F.abs(value) != float("inf"))
+    kind = F.when(F.col("text").isNull(), "nulls").when(F.col("text") == "", "empty_texts").when(readable, "readable").otherwise("unreadable")
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
+
+    spread = reduce(DataFrame.unionByName, [texts(name, raw) for name, raw in tables.items()])
+    counted = spread.groupBy("table_name", "column_name", "text").agg(F.count(F.lit(1)).alias("_n"))
+    found = counted.withColumns({"_kind": kind, "_value": value, "_finite": finite}).groupBy("table_name", "column_name").agg(
+        F.sum("_n").alias("rows"),
+        *[total(F.col("_kind") == k).alias(k) for k in ("nulls", "empty_texts", "unreadable", "readable")],
+        total((F.col("_kind") == "readable") & ~F.col("_finite")).alias("not_finite"),
+        total((F.col("_kind") == "readable") & F.col("_finite") & (F.col("_value") < 0)).alias("negative"),
+        F.count("text").alias("distinct_values"),
+    )
+    names = [(name, c) for name, raw in tables.items() for c in raw.columns]
+    every = spread.sparkSession.createDataFrame(names, "table_name string, column_name string")
+    return every.join(found, ["table_name", "column_name"], "left").na.fill(0, PROFILE_COUNTS).select(*every.columns, *PROFILE_COUNTS)

@@ -12,41 +12,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fitlake.functions.parsing import decoded_text, parse_activity_date, typed_measures
+from fitlake.functions.parsing import (
+    SEAL,
+    STRICT_JSON,
+    decoded_text,
+    is_empty_object,
+    parse_activity_date,
+    quoted_numbers,
+    sealed_object,
+    typed_measures,
+)
 from fitlake.schemas import BRONZE, FEED_FIELDS, FEED_PAYLOAD, FEED_TYPED, REJECTS
 
 _CORRUPT = "_corrupt_payload"
-_PARSE_SCHEMA = T.StructType([*FEED_PAYLOAD.fields, T.StructField(_CORRUPT, T.StringType(), True)])
+_PARSE_SCHEMA = T.StructType([*FEED_PAYLOAD.fields, *[T.StructField(n, T.StringType(), True) for n in (SEAL, _CORRUPT)]])
 
 # Validation checks, in the order they are tried; the first that fails names the rejection.
 REJECT_REASONS = ["bad_json", "missing_id", "bad_date", "bad_steps", "bad_calories"]
 
 
-def decode_messages(feed: DataFrame) -> DataFrame:
-    """Envelope rows → partition, offset, kafka_timestamp, payload, json_ok and the 16 texts.
+def decode_messages(feed: DataFrame, *others: str) -> DataFrame:
+    """Envelope rows → partition, offset, kafka_timestamp, payload, json_ok, the 16 texts and other columns to keep.
 
-    A payload that is not a JSON object (cut off, empty, an array, a scalar, or no value
-    at all) has json_ok false and null in all 16 fields.
+    A payload that is not one valid JSON object (cut off, empty, an array, a scalar, single
+    quotes, a bare NaN, text after the object, or no value at all) has json_ok false and null in
+    all 16 fields. A number keeps its own digits: 7.10 stays "7.10".
     """
     with_text = feed.select(
         "partition",
         "offset",
         F.col("timestamp").alias("kafka_timestamp"),
         decoded_text(F.col("value")).alias("payload"),
+        *others,
     )
+    sealed = quoted_numbers(sealed_object(F.col("payload")), FEED_FIELDS)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **STRICT_JSON}
+    no_members = F.from_json(F.lit("{}"), _PARSE_SCHEMA)
+
+    def if_valid(record: Column) -> Column:
+        whole = record[_CORRUPT].isNull() & record[SEAL].isNotNull()
+        return F.when(whole, record).when(is_empty_object(F.col("payload")), no_members)
+
     # The parse runs in a generator of one element: filters on the parsed fields cannot be
     # pushed below a generator, so the JSON is parsed once per message, not once for the
     # validity filter and again for the projection.
-    parsed_json = F.from_json("payload", _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    parsed = with_text.select("*", F.explode(F.array(parsed_json)).alias("_json"))
-    json_ok = F.col("_json").isNotNull() & F.col(f"_json.{_CORRUPT}").isNull()
-    return parsed.select(
+    records = F.transform(F.array(F.from_json(sealed, _PARSE_SCHEMA, options)), if_valid)
+    return with_text.select("*", F.explode(records).alias("_json")).select(
         "partition",
         "offset",
         "kafka_timestamp",
         "payload",
-        json_ok.alias("json_ok"),
-        *[F.when(json_ok, F.col(f"_json.`{n}`")).alias(n) for n in FEED_FIELDS],
+        F.col("_json").isNotNull().alias("json_ok"),
+        *[F.col(f"_json.`{n}`").alias(n) for n in FEED_FIELDS],
+        *others,
     )
 
 
@@ -91,15 +109,18 @@ def rejection_reason(json_ok: Column | None = None) -> Column:
     return chain
 
 
-def classify_messages(feed: DataFrame) -> DataFrame:
+def classify_messages(feed: DataFrame, *others: str) -> DataFrame:
     """Decoded, typed messages with `reason` (null when valid); the date text stays as ActivityDateText."""
-    decoded = decode_messages(feed).withColumn("ActivityDateText", F.col("ActivityDate"))
+    decoded = decode_messages(feed, *others).withColumn("ActivityDateText", F.col("ActivityDate"))
     return typed_rows(decoded).withColumn("reason", rejection_reason(F.col("json_ok")))
 
 
-def valid_rows(feed: DataFrame) -> DataFrame:
-    """Typed messages that pass validation, one row per message, repeats included."""
-    return classify_messages(feed).where(F.col("reason").isNull()).select(*FEED_TYPED.fieldNames())
+def valid_rows(feed: DataFrame, *others: str) -> DataFrame:
+    """Typed messages that pass validation, one row per message, repeats included.
+
+    `others` may name partition and offset, to keep them too.
+    """
+    return classify_messages(feed).where(F.col("reason").isNull()).select(*FEED_TYPED.fieldNames(), *others)
 
 
 def rejected_rows(feed: DataFrame) -> DataFrame:

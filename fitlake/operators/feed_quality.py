@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitlake.functions.parsing import decoded_text, parse_activity_date, parse_ingestion_time, utc_date
+from fitlake.functions.parsing import SEAL, decoded_text, parse_activity_date, parse_ingestion_time, sealed_object, utc_date
 from fitlake.operators.dedup import KEY, ordered_row
 from fitlake.operators.feed import decode_messages
+from fitlake.operators.history import WATCHED
 from fitlake.schemas import FEED_FIELDS, MEASURES
 
 
@@ -115,9 +116,9 @@ def unknown_fields(feed: DataFrame) -> DataFrame:
     # One parse per message: a payload that is not a JSON object gives no member map.
     members = feed.select(
         F.col("timestamp").alias("kafka_timestamp"),
-        F.try_parse_json(decoded_text(F.col("value"))).try_cast("map<string,variant>").alias("_members"),
-    )
-    known = F.array(*[F.lit(f) for f in FEED_FIELDS])
+        F.try_parse_json(sealed_object(decoded_text(F.col("value")))).try_cast("map<string,variant>").alias("_members"),
+    ).where(F.map_contains_key("_members", F.lit(SEAL)))
+    known = F.array(*[F.lit(f) for f in [*FEED_FIELDS, SEAL]])
     extra = F.map_filter("_members", lambda name, _: ~F.array_contains(known, name))
     unknown = members.select("kafka_timestamp", F.explode(extra).alias("field", "_value"))
     is_text = F.schema_of_variant(F.col("_value")) == F.lit("STRING")
@@ -128,3 +129,54 @@ def unknown_fields(feed: DataFrame) -> DataFrame:
         F.max("kafka_timestamp").alias("last_seen"),
         F.max(chars).cast("int").alias("max_chars"),
     )
+
+
+def export_differences(valid: DataFrame, typed_export: DataFrame) -> DataFrame:
+    """User-days whose clean row and export lines disagree, or that only one of the two has.
+
+    Rows of both sources are grouped by key and values, then by key, without a join: a user-day with
+    any number of messages or lines shrinks before each shuffle. A key agrees if its clean
+    row has the values of one of its lines; `arrived` tells whether any valid message had them.
+    """
+    nothing = valid.select(ordered_row().alias("_row")).schema["_row"].dataType
+    sent = valid.select(*KEY, *WATCHED, ordered_row().alias("_row"), F.lit(0).alias("_line"))
+    lines = typed_export.where("ActivityDate IS NOT NULL").select(
+        *KEY, *WATCHED, F.lit(None).cast(nothing).alias("_row"), F.lit(1).alias("_line")
+    )
+    per_values = sent.unionByName(lines).groupBy(*KEY, *WATCHED).agg(F.min("_row").alias("_row"), F.sum("_line").alias("_lines"))
+    exported = F.col("_lines") > 0
+    per_key = per_values.groupBy(*KEY).agg(
+        F.min(F.when(F.col("_row").isNotNull(), F.struct("_row", "TotalSteps", exported.alias("agrees")))).alias("_clean"),
+        F.sum("_lines").alias("export_lines"),
+        F.max(F.when(exported, F.col("TotalSteps"))).alias("export_steps"),
+        F.max(exported & F.col("_row").isNotNull()).alias("arrived"),
+    )
+    status = (
+        F.when(F.col("_clean").isNull(), "missing_in_feed")
+        .when(F.col("export_lines") == 0, "missing_in_export")
+        .when(~F.col("_clean.agrees"), "different")
+    )
+    return per_key.select(
+        *KEY, status.alias("status"), F.col("_clean.TotalSteps").alias("feed_steps"), "export_lines", "export_steps", "arrived"
+    ).where("status IS NOT NULL")
+
+
+def clean_latency(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per UTC processing day: rows, and least, mean, median, 95th percentile and longest seconds since the broker.
+
+    The two percentiles come from a quantile sketch whose rank is off by at most 1 / accuracy of the
+    rows; sketches of all tasks merge, so no day is sorted.
+    """
+    seconds = (F.unix_micros("processing_timestamp") - F.unix_micros("kafka_timestamp")) / 1_000_000
+    timed = clean.select(utc_date(F.col("processing_timestamp")).alias("processing_date"), seconds.alias("_s"))
+    sketched = timed.groupBy("processing_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("_s").alias("min_seconds"),
+        F.avg("_s").alias("mean_seconds"),
+        F.percentile_approx("_s", [0.5, 0.95], accuracy).alias("_p"),
+        F.max("_s").alias("max_seconds"),
+    )
+    return sketched.select(
+        "processing_date", "rows", "min_seconds", "mean_seconds",
+        F.col("_p")[0].alias("p50_seconds"), F.col("_p")[1].alias("p95_seconds"), "max_seconds",
+    )

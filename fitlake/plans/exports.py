@@ -11,6 +11,7 @@ from fitlake.plans import inputs
 from fitlake.schemas import ACTIVITY_TYPED, MART
 from fitlake.session import work_folder
 from fitlake.sources import exports as export_sources
+from fitlake.sources.lake import ACTIVITY_TABLE, SLEEP_TABLE
 from fitlake.sources.sinks import export_csv, read_exported_csv
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,16 @@ def activity_key_violations(spark: SparkSession, lake_dir: str) -> DataFrame:
     return exports.activity_key_violations(export_sources.activity_export(spark, lake_dir))
 
 
+def export_quality_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Missing, unreadable, negative and non-finite values in every column of both raw exports."""
+    return exports.quality_profile(
+        {
+            ACTIVITY_TABLE: export_sources.activity_export(spark, lake_dir),
+            SLEEP_TABLE: export_sources.sleep_export(spark, lake_dir),
+        }
+    )
+
+
 def user_segments(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each user's step segment from mean daily steps."""
     return profiles.user_segments(inputs.activity_typed(spark, lake_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitlake.functions.messages import json_message, send_time_text
-from fitlake.operators import dedup, feed, feed_quality, kpis
+from fitlake.operators import dedup, feed, feed_quality, history, kpis
 from fitlake.plans import inputs
 from fitlake.schemas import ACTIVITY_FIELDS, FEED_TYPED, GOLD, REJECTS
 from fitlake.session import work_folder
@@ -61,6 +61,16 @@ def dropped_corrections(spark: SparkSession, lake_dir: str) -> DataFrame:
     return feed_quality.dropped_corrections(inputs.valid_feed_rows(spark, lake_dir))
 
 
+def kpi_change_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every version of each user-day's KPIs with its period of validity, for reports as of any past time."""
+    return history.kpi_versions(feed.valid_rows(feed_batch(spark, lake_dir), "partition", "offset"))
+
+
+def feed_export_differences(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """User-days on which the clean feed and the activity export disagree, and whether the exported values arrived."""
+    return feed_quality.export_differences(inputs.valid_feed_rows(spark, lake_dir), inputs.activity_typed(spark, lake_dir))
+
+
 def feed_lateness_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Messages by days between activity day and broker day, to size a streaming lateness bound."""
     return feed_quality.lateness_profile(feed_batch(spark, lake_dir))
@@ -135,6 +145,14 @@ def backfill_date_range(spark: SparkSession, lake_dir: str) -> DataFrame:
     return backfill_clean_and_kpis(spark, lake_dir, f"{root}/clean", f"{root}/kpi", "2024-02-01", "2024-02-29")
 
 
+def activity_messages(lines: DataFrame) -> DataFrame:
+    """Export lines as keyless JSON messages that carry their send time."""
+    stamped = lines.withColumn("ingestion_timestamp", send_time_text())
+    return stamped.select(
+        F.lit(None).cast("binary").alias("key"), json_message([*ACTIVITY_FIELDS, "ingestion_timestamp"]).alias("value")
+    )
+
+
 def produce_activity_events(
     spark: SparkSession,
     lake_dir: str,
@@ -148,13 +166,9 @@ def produce_activity_events(
     `ingestion_timestamp`. Without a broker, the messages go to an envelope folder, which
     is returned; the write returns once every message is stored.
     """
-    lines = export_sources.activity_export(spark, lake_dir)
-    stamped = lines.withColumn("ingestion_timestamp", send_time_text())
-    messages = stamped.select(
-        F.lit(None).cast("binary").alias("key"), json_message([*ACTIVITY_FIELDS, "ingestion_timestamp"]).alias("value")
-    )
+    messages = activity_messages(export_sources.activity_export(spark, lake_dir))
     folder = target or work_folder(spark, "activity-events")
     publish_messages(messages, folder, topic=topic, bootstrap_servers=bootstrap_servers)
     if bootstrap_servers:
         return messages
-    return spark.read.parquet(folder)
+    return spark.read.parquet(folder).select("key", "value")

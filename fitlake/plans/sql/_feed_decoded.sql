@@ -1,5 +1,5 @@
 feed_decoded AS (
-  SELECT "partition", "offset", "timestamp" AS kafka_timestamp, payload, json_ok,
+  SELECT "partition", "offset", "timestamp" AS kafka_timestamp, payload, COALESCE(octet_length(value), 0) AS payload_bytes, json_ok,
     json_extract_string(obj, '$.Id') AS Id,
     json_extract_string(obj, '$.ActivityDate') AS ActivityDate,
     json_extract_string(obj, '$.TotalSteps') AS TotalSteps,

@@ -96,6 +96,18 @@ GOLD = _struct(
     ]
 )
 
+# Counts of the feed per hour of broker time.
+FEED_HEALTH = _struct(
+    [
+        ("window_start", T.TimestampType()),
+        ("messages", T.LongType()),
+        ("rejected", T.LongType()),
+        ("bad_json", T.LongType()),
+        ("reject_share", T.DoubleType()),
+        ("payload_bytes", T.LongType()),
+    ]
+)
+
 # Quarantine of messages that fail validation.
 REJECTS = _struct(
     [

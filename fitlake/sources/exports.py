@@ -8,6 +8,8 @@ through the lake.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +19,44 @@ from fitlake.schemas import ACTIVITY_FIELDS, ACTIVITY_TEXT, SLEEP_FIELDS, SLEEP_
 from fitlake.sources import lake
 
 
+def _tables_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The CSV files at a path, one table for each order of columns found among them.
+
+    Spark binds the columns of every file by the first file's header. So the first line of each
+    file is looked up in one pass over the text; files that share it are read together.
+    """
+    files = spark.read.text(path)
+    reader = spark.read.option("header", "true").option("inferSchema", "false")
+    if len(files.inputFiles()) < 2:
+        return [reader.csv(path)]
+    lines = files.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()  # names of files only
+    if len(groups) < 2:
+        return [reader.csv(path)]
+    return [reader.csv(sorted(row["files"])) for row in groups]
+
+
 def read_csv_by_name(spark: SparkSession, path: str, columns: list[str], required: bool = True) -> DataFrame | None:
-    """A CSV file or folder with a header, projected to `columns` by name, all text.
+    """A CSV file or folder with headers, projected to `columns` by name, all text.
 
-    Absent columns read as null, extra ones are dropped, and an empty field is null. A
-    missing path raises FileNotFoundError, or gives None when `required` is false.
+    Each file's columns are bound by its own header, so files may order them differently. Absent
+    columns read as null, extra ones are dropped, and an empty field is null. A missing path
+    raises FileNotFoundError, or gives None when `required` is false.
     """
     try:
-        raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-        present = set(raw.columns)
+        tables = _tables_by_header(spark, path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
             if required:
                 raise FileNotFoundError(f"required export not found at {path}") from error
             return None
         raise
-    return raw.select(
-        *[(F.col(f"`{c}`") if c in present else F.lit(None)).cast("string").alias(c) for c in columns]
-    )
+    by_name = [
+        raw.select(*[(F.col(f"`{c}`") if c in raw.columns else F.lit(None)).cast("string").alias(c) for c in columns])
+        for raw in tables
+    ]
+    return reduce(DataFrame.unionByName, by_name)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

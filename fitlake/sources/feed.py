@@ -8,6 +8,7 @@ where no broker is reachable, and is how the feed is archived in a lake.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitlake.schemas import FEED_ENVELOPE
 from fitlake.sources import lake
@@ -44,6 +45,24 @@ def lake_feed_stream(spark: SparkSession, lake_dir: str, max_files_per_trigger:
     return envelope_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
 
 
+def write_in_broker_order(feed: DataFrame, folder: str, steps: int, files_per_step: int) -> None:
+    """Lay an archived feed out anew so that a stream takes it in `steps` micro-batches, oldest first.
+
+    A file stream takes whole files in the order in which they were written. So equal spans of
+    broker time are appended one after the other, each as `files_per_step` files (the value for
+    `max_files_per_trigger`). Messages are not changed.
+    """
+    micros = F.unix_micros("timestamp")
+    first, last = feed.agg(F.min(micros), F.max(micros)).first()
+    if first is None:
+        feed.write.mode("append").parquet(folder)
+        return
+    span = (last - first) // steps + 1
+    for step in range(steps):
+        due = feed.where(micros.between(first + step * span, first + (step + 1) * span - 1))
+        due.repartition(files_per_step).write.mode("append").parquet(folder)
+
+
 def kafka_stream(
     spark: SparkSession,
     bootstrap_servers: str,

@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from fitlake.schemas import BRONZE, GOLD, REJECTS, SILVER
+from fitlake.operators import feed_quality
+from fitlake.schemas import BRONZE, FEED_HEALTH, GOLD, REJECTS, SILVER
 from fitlake.session import work_folder
 from fitlake.sources.lake import read_folder
-from fitlake.sources.feed import lake_feed_stream
+from fitlake.sources.feed import envelope_stream, feed_batch, lake_feed_stream, write_in_broker_order
+from fitlake.sources.snapshots import SnapshotStore
 from fitlake.streaming import layers
-from fitlake.streaming.medallion import MedallionPaths, await_all, run_medallion_once
+from fitlake.streaming.compaction import compact
+from fitlake.streaming.medallion import MedallionPaths, await_all, current_kpis, run_medallion_once, run_medallion_together
+
+TRIGGERS = 6  # of a replay in broker order
 
 
 def _bronze(spark: SparkSession, lake_dir: str, paths: MedallionPaths) -> None:
@@ -43,14 +48,49 @@ def stream_silver(spark: SparkSession, lake_dir: str) -> DataFrame:
     return read_folder(spark, paths.silver, SILVER)
 
 
+def _clean_in_triggers(spark: SparkSession, lake_dir: str, purpose: str, lateness: str | None = None) -> MedallionPaths:
+    """The clean layer after a fresh run that took the feed in several triggers, in broker order.
+
+    The archive may be a single file, which a stream takes in one trigger; so it is laid out anew first.
+    """
+    paths = MedallionPaths(work_folder(spark, purpose))
+    files = spark.sparkContext.defaultParallelism
+    write_in_broker_order(feed_batch(spark, lake_dir), f"{paths.root}/feed", TRIGGERS, files)
+    feed = envelope_stream(spark, f"{paths.root}/feed", max_files_per_trigger=files)
+    clean = layers.start_silver(layers.bronze_stream(feed), paths.silver, paths.checkpoint("silver"), lateness=lateness)
+    await_all(spark, [clean])
+    return paths
+
+
 def silver_watermarked(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The clean layer with a two-day lateness bound on the activity day."""
-    paths = MedallionPaths(work_folder(spark, "stream-silver-watermarked"))
-    _bronze(spark, lake_dir, paths)
-    _silver(spark, paths, lateness="2 days")
+    """The clean layer with a two-day lateness bound on the activity day, over the feed in broker order.
+
+    Between two triggers the bound moves up to the latest day seen; days that come later are dropped.
+    """
+    paths = _clean_in_triggers(spark, lake_dir, "stream-silver-watermarked", lateness="2 days")
     return read_folder(spark, paths.silver, SILVER)
 
 
+def compact_clean_layer(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Compact the clean layer that several triggers wrote; per day, its rows and the files that now hold them."""
+    paths = _clean_in_triggers(spark, lake_dir, "compact-clean")
+    return compact(spark, paths.silver, f"{paths.root}/compacted")
+
+
+def clean_layer_latency(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per processing day, how long clean rows took from the broker to the streaming clean layer."""
+    paths = _clean_in_triggers(spark, lake_dir, "clean-latency")
+    return feed_quality.clean_latency(read_folder(spark, paths.silver, SILVER))
+
+
+def feed_hourly_health(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Messages, rejections and payload volume per hour of broker time, kept current as a stream."""
+    root = work_folder(spark, "feed-health")
+    query = layers.start_hourly_health(lake_feed_stream(spark, lake_dir), f"{root}/hours", f"{root}/_checkpoint")
+    await_all(spark, [query])
+    return SnapshotStore(spark, f"{root}/hours").read(FEED_HEALTH)
+
+
 def stream_gold(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The last complete KPI snapshot after streaming the whole feed through all layers.
 
@@ -60,21 +100,19 @@ def stream_gold(spark: SparkSession, lake_dir: str) -> DataFrame:
     paths = run_medallion_once(
         spark, lake_feed_stream(spark, lake_dir), work_folder(spark, "stream-gold"), display_rows=20
     )
-    return read_folder(spark, paths.gold, GOLD)
+    return current_kpis(spark, paths)
 
 
 def gold_parquet_store(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The KPI store folder, replaced by the complete result on every trigger."""
-    paths = run_medallion_once(spark, lake_feed_stream(spark, lake_dir), work_folder(spark, "gold-store"))
-    return read_folder(spark, paths.gold, GOLD)
+    """The KPI store, whose current result is replaced by the complete one on every trigger."""
+    return current_kpis(spark, run_medallion_once(spark, lake_feed_stream(spark, lake_dir), work_folder(spark, "gold-store")))
 
 
 def medallion_streams(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Run the three chained layers over the feed, then once more (resuming, with nothing new)."""
+    """Run the three chained layers together over the feed, then once more (resuming, with nothing new)."""
     root = work_folder(spark, "medallion")
-    run_medallion_once(spark, lake_feed_stream(spark, lake_dir), root)
-    paths = run_medallion_once(spark, lake_feed_stream(spark, lake_dir), root)
-    return read_folder(spark, paths.gold, GOLD)
+    run_medallion_together(spark, lake_feed_stream(spark, lake_dir), root)
+    return current_kpis(spark, run_medallion_together(spark, lake_feed_stream(spark, lake_dir), root))
 
 
 def stream_rejects(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from fitlake.operators import exports, mart, profiles
-from fitlake.sources.exports import activity_export_csv, sleep_export_csv
+from fitlake.sources.exports import activity_export_csv, read_csv_by_name, sleep_export_csv
 from fitlake.schemas import MART
 from fitlake.sources.sinks import export_csv, read_exported_csv
 from tests.builders import activity_frame, activity_record, sleep_frame
@@ -205,3 +205,23 @@ def test_mart_from_csv_exports(spark, scratch):
     assert no_sleep.count() == 2
     with pytest.raises(FileNotFoundError):
         build_wellness_mart_from_csv(spark, f"{scratch}/absent.csv", f"{scratch}/out3")
+
+
+def test_export_files_may_order_their_columns_differently(spark, scratch):
+    for name, text in {"a": "Id,TotalSteps,Calories\n1,10,20\n", "b": "Calories,Id,TotalSteps\n30,2,12\n", "c": "Id,TotalSteps,Calories\n3,1,2\n"}.items():
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write(text)
+    rows = read_csv_by_name(spark, scratch, ["Id", "TotalSteps", "Calories"]).collect()
+    assert sorted(map(tuple, rows)) == [("1", "10", "20"), ("2", "12", "30"), ("3", "1", "2")]
+
+
+def test_any_id_survives_the_csv_export(spark, scratch):
+    ids = ["a\nb", "a\r\nb", "\r", " x ", "a,b", 'q"', "back\\", '\\"', "", None]  # made up: no real id looks so
+    df = spark.createDataFrame(list(enumerate(ids)), "n int, Id string")
+    export_csv(df, f"{scratch}/out")
+    assert dict(map(tuple, read_exported_csv(spark, f"{scratch}/out", df.schema).collect())) == dict(enumerate(ids))
+
+
+def test_profile_of_empty_exports_has_every_column(spark):
+    rows = exports.quality_profile({"daily_activity": activity_frame(spark, []), "sleep_day": sleep_frame(spark, [])}).collect()
+    assert len(rows) == 20 and all(sum(tuple(r)[2:]) == 0 for r in rows)
