@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitlake.llm import bpe, collisions, decontamination, html_tree, ngram_trie, sharding, simhash, toxicity, url_filter
+from fitlake.llm import alignment, bpe, collisions, decontamination, html_tree, minhash, ngram_trie, sharding, simhash, toxicity, url_filter
 from fitlake.llm.common import read
 
 TOXIC = 0.3  # score from which a text counts as toxic
@@ -96,3 +96,14 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     scored = ngram_trie.score_texts(docs, "doc_id", "text", ~held_out)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *scored.columns[1:])
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that share four fifths of their word shingles, and the one of each that stays."""
+    return minhash.near_duplicates(read(spark, folder, "documents"), "doc_id", "text")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common those overlaps are."""
+    docs = read(spark, folder, "documents")
+    return alignment.align_tokenizers(docs, "doc_id", "text", alignment.tokenizer_files())
