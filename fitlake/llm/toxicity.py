@@ -12,16 +12,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitlake.llm.common import saved
+
 WINDOW, STRIDE = 32, 24  # words of a window, and from one window's start to the next
 ROWS = 1 << 15  # rows of each hashed embedding table, of words and of character sequences
 GRAM = 5  # bytes of a character sequence
 TELLING = 15.0  # log-likelihood ratio (G) from which a word or sequence sets toxic texts apart and has an embedding
 WIDTH = 8  # numbers in a word's or a character sequence's embedding, and of each direction's state
 TRAINING_TEXTS = 4000  # labelled texts to learn from, drawn by a hash of their id
-TRAINING_WORDS = 1500  # longer texts aren't drawn for training; they are scored in full like any other
+TRAINING_CHARS = 25_000_000  # characters of them all: texts are taken in the order drawn until so many are reached
+BATCH_WINDOWS = 2400  # windows of a training step on average; of long texts a step takes fewer
+TEXT_WINDOWS = 1000  # of one text in one step; a longer text shows other windows each time
 DECAY = 0.01  # share of the parameters that each training step of rate 1 takes off
 BATCH_WORDS = 400_000  # words scored together
 SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -177,10 +181,17 @@ class ToxicityNet:
         self._open_tables(texts, np.array(labels))
         mean = {k: np.zeros_like(v) for k, v in self.p.items()}
         square = {k: np.zeros_like(v) for k, v in self.p.items()}
+        lengths = np.array([1 + t.count(" ") / STRIDE for t in texts])
+        half = int(np.clip(BATCH_WINDOWS / sum(lengths[kind].mean() for kind in kinds), 1, size // 2))
         for step in range(1, steps + 1):
-            drawn = np.concatenate([pick.choice(kind, size // 2) for kind in kinds])
+            drawn = np.concatenate([pick.choice(kind, half) for kind in kinds])
             words, numbers, at, there, text = windows([texts[i] for i in drawn])
-            grown = self.learn(words, numbers[at], there, text, np.repeat([0, 1], size // 2))
+            if len(at) > TEXT_WINDOWS:
+                order = np.lexsort((pick.random(len(text)), text))
+                nth = np.arange(len(text)) - np.searchsorted(text, text)  # the order is by text, as `text` itself is
+                shown = np.sort(order[nth < TEXT_WINDOWS])
+                at, there, text = at[shown], there[shown], text[shown]
+            grown = self.learn(words, numbers[at], there, text, np.repeat([0, 1], half))
             for k, g in grown.items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
@@ -220,16 +231,20 @@ def windows(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarra
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> ToxicityNet:
-    """A network fitted to at most TRAINING_TEXTS labelled texts of up to TRAINING_WORDS words.
+    """A network fitted to at most TRAINING_TEXTS labelled texts, whatever their length.
 
-    The sample is repeatable: the labelled texts with the smallest hashes of their id. Rows
-    with a null id, text or label aren't drawn.
+    The sample is repeatable: the labelled texts with the smallest hashes of their id. It is drawn
+    before any text is read, and only its texts are fetched. Rows with a null id, text or label aren't
+    learned from.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).na.drop()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).na.drop()
-    short = F.length("text") <= 6 * TRAINING_WORDS
-    drawn = known.join(texts.filter(short), "id").orderBy(F.xxhash64("id", F.lit(1)), "id").limit(TRAINING_TEXTS)
-    rows = drawn.select("text", "label").collect()
+    turn = F.xxhash64("id", F.lit(1))
+    drawn = known.join(docs.select(F.col(id_col).alias("id")), "id").orderBy(turn, "id").limit(TRAINING_TEXTS)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    fetched = saved(texts.join(F.broadcast(saved(drawn).distinct()), "id").na.drop().withColumn("chars", F.length("text")))
+    so_far = F.sum("chars").over(Window.orderBy(turn, "id").rowsBetween(Window.unboundedPreceding, -1))  # of the sample only
+    taken = fetched.where(F.col("chars") <= TRAINING_CHARS).withColumn("before", F.coalesce(so_far, F.lit(0)))
+    rows = taken.where(F.col("before") < TRAINING_CHARS).select("text", "label").collect()
     return ToxicityNet().fit([r["text"] for r in rows], [r["label"] for r in rows])
 
 
