@@ -79,7 +79,7 @@ class Tokenizers:
         """Both sides' ids of each text; none where a side does not give back a space and the text."""
         a, b = [], []
         known = [t for t in texts if t]
-        firsts = iter(self.first.encode_batch([" " + t for t in known], add_special_tokens=False))
+        firsts = iter(self.first.encode_batch_fast([" " + t for t in known], add_special_tokens=False))
         seconds = iter(self.second.encode(known, num_threads=1) if known else [])
         for text in texts:
             ids = [np.array(i, dtype=np.int64) for i in (next(firsts).ids, next(seconds))] if text else None
