@@ -41,7 +41,8 @@ def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
 
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     """The words before and after the line or sentence end closest to the item's middle."""
-    ends = [m.end() for m in re.finditer(r"\n|[.?!:](?=\s)", text.strip())]
+    text = text.strip()
+    ends = [m.end() for m in re.finditer(r"\n|[.?!:](?=\s)", text)]
     cut = min(ends, key=lambda at: abs(2 * at - len(text)), default=len(text))
     return words_of(text[:cut]), words_of(text[cut:])
 

@@ -221,3 +221,11 @@ def test_main_text_without_boilerplate(spark):
 def test_text_after_an_icon_stays(icon):
     page = f"<body><article><p>One part of it.</p>{icon}<p>Two parts {icon}of it.</p></article></body>"
     assert ContentModel(labelled_pages()).extract(page) == "One part of it.\n\nTwo parts of it."
+
+
+def test_white_space_around_an_item_changes_nothing(spark):
+    text = "Capital of Nauru? It is Yaren, on the coast."  # an item made up for the test
+    assert len({str(decontamination.question_and_answer(t)) for t in (text, f"  {text}", f"\n\n{text} \n")}) == 1
+    docs = spark.createDataFrame([(1, f"Some words before. {text} Some words after.")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, f"  {text}")], "item_id bigint, text string")
+    assert decontamination.leaked_items(docs, "doc_id", "text", items, "item_id", "text").count() == 1
