@@ -229,3 +229,13 @@ def test_white_space_around_an_item_changes_nothing(spark):
     docs = spark.createDataFrame([(1, f"Some words before. {text} Some words after.")], "doc_id bigint, text string")
     items = spark.createDataFrame([(7, f"  {text}")], "item_id bigint, text string")
     assert decontamination.leaked_items(docs, "doc_id", "text", items, "item_id", "text").count() == 1
+
+
+def test_toxicity_is_learned_from_long_texts_too(spark):
+    pick = np.random.default_rng(3)  # words made up for the test; "grubnik" stands for an insult
+    draw = lambda toxic: " ".join(["grubnik" if toxic and pick.random() < 0.01 else f"w{n}" for n in pick.integers(0, 300, 2500)])
+    rows = [(i, draw(i % 2), i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    net = toxicity.train(docs.drop("toxic"), docs.drop("text"), "doc_id", "text", "toxic")
+    clean, toxic = net.score([draw(0), draw(1)])
+    assert clean < 0.3 <= toxic
