@@ -27,7 +27,7 @@ END = b" "  # the token after each text's last word; no word holds a space
 ADDED = 0.1  # to each word's count
 PRIOR = 4.0  # weight of a word's own probability against the pairs seen
 CHUNK_WORDS = 2_000_000  # words of texts scored together; a longer text is its own chunk
-SHARD_CHARS = 32_000_000  # characters of corpus for each shard of the model
+SHARD_CHARS = 8_000_000  # characters of corpus for each shard: four million pairs at most, about 250 MB to build
 KEY_BITS = 40  # of a successor's hash, relative to its context
 CODES = 6000.0  # quantised steps for each power of ten of a probability
 
@@ -39,7 +39,7 @@ class Successors:
     Its high bits are monotone pointers in unary code: one zero closes each slice of a context's
     successors, one set bit stands for each entry. The low bits and the codes lie in
     a memory-mapped file. A search goes to the slice that its context and the successor's high
-    bits point to and compares the few entries there.
+    bits point to and halves it until the entry is found.
     """
 
     def __init__(self, keys: np.ndarray, codes: np.ndarray):
@@ -69,14 +69,15 @@ class Successors:
         asked = np.flatnonzero(slices < self.slices)
         for part in np.array_split(asked, len(asked) // 500_000 + 1):
             at, end, low = starts[slices[part]], starts[slices[part] + 1], keys[part].astype(np.uint32)
-            while len(part):
+            while len(part):  # halve every open range; a frequent context's slices hold many entries
                 open_ = at < end
                 part, at, end, low = part[open_], at[open_], end[open_], low[open_]
-                here = self.low[at]
+                middle = (at + end) // 2
+                here = self.low[middle]
                 hit = here == low
-                found[part[hit]] = self.codes[at[hit]]
-                on = here < low
-                part, at, end, low = part[on], at[on] + 1, end[on], low[on]
+                found[part[hit]] = self.codes[middle[hit]]
+                at, end = np.where(here < low, middle + 1, at), np.where(here < low, end, middle)
+                part, at, end, low = part[~hit], at[~hit], end[~hit], low[~hit]
         return found
 
 
@@ -198,16 +199,14 @@ def _heavy(docs: DataFrame, shards: int) -> dict[int, int]:
     """Hashes of words that would overload a shard as contexts, with the shards each gets.
 
     Estimated from one text in fifty: it decides where pairs are kept, never what is counted.
-    There are at most four such words for each shard.
+    There are fewer such words than shards.
     """
-    if shards < 4:
-        return {}
     split = F.split(ascii_lower(F.coalesce("text", F.lit(""))), r"[\x20\x09-\x0D]+")
     tokens = F.array_append(split, F.lit(END.decode()))  # the end token is the context of each first word
     words = docs.filter(F.rand(1) < 0.02).select(F.explode(tokens).alias("word"))
     counted = saved(words.groupBy("word").count())
     total = counted.agg(F.sum("count")).first()[0] or 0
-    found = counted.filter((F.col("count") > total / (4 * shards)) & (F.col("word") != "")).collect()
+    found = counted.filter((F.col("count") > total / shards) & (F.col("word") != "")).collect()
     return {xxhash.xxh64_intdigest(r["word"].encode()): min(shards, -(-4 * shards * r["count"] // total)) for r in found}
 
 

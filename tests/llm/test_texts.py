@@ -117,6 +117,17 @@ def test_scores_equal_direct_counts(spark, odd, tmp_path):
         assert row["score"] == pytest.approx(sum(log10(both(*p)) for p in zip([b" ", *text], text)), rel=1e-3, abs=1e-3)
 
 
+def test_a_frequent_contexts_successors_are_found():
+    random = np.random.default_rng(7)
+    owners = np.where(random.random(60_000) < 0.5, 3, random.integers(0, 5000, 60_000)).astype(np.uint64)
+    keys = np.unique(owners << np.uint64(34) | random.integers(0, 1 << 34, 60_000).astype(np.uint64))
+    held, other = keys[::2], keys[1::2]
+    codes = (np.arange(len(held)) % 60_000 + 1).astype(np.uint16)
+    trie = ngram_trie.Successors(held, codes)
+    assert (trie.find(held) == codes).all()
+    assert not trie.find(other).any()
+
+
 def test_first_words_are_divided_over_shards(spark, tmp_path, monkeypatch):
     spark.range(4000).selectExpr("id", "concat('a', id % 900, ' b', id % 700) AS text").write.parquet(str(tmp_path / "docs"))
     docs = spark.read.parquet(str(tmp_path / "docs"))
