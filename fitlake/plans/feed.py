@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitlake.functions.messages import json_message, send_time_text
-from fitlake.operators import dedup, feed, feed_quality, history, kpis
+from fitlake.operators import dedup, feed, feed_quality, history, kpis, recovery
 from fitlake.plans import inputs
 from fitlake.schemas import ACTIVITY_FIELDS, FEED_TYPED, GOLD, REJECTS
 from fitlake.session import work_folder
@@ -46,6 +46,28 @@ def dedup_user_day(spark: SparkSession, lake_dir: str) -> DataFrame:
     return write_clean_layer(spark, lake_dir, work_folder(spark, "batch-layers"))
 
 
+def recover_into_clean_layer(spark: SparkSession, lake_dir: str, layers_root: str) -> DataFrame:
+    """Add the days of messages without a user id to the clean layer in `<layers_root>/clean`, where it lacks them.
+
+    Returns one row per such message with the owner found, if any. The layer's other rows stay as they
+    are, and another run adds nothing.
+    """
+    target, report = f"{layers_root}/clean", work_folder(spark, "recovered-messages")
+    clean = read_folder(spark, target, FEED_TYPED)
+    unnamed = recovery.unnamed_messages(feed_batch(spark, lake_dir))
+    recovery.with_owners(unnamed, inputs.activity_typed(spark, lake_dir), clean).write.parquet(f"{report}/messages")
+    owned = spark.read.parquet(f"{report}/messages")
+    recovery.recovered_days(owned).write.mode("append").parquet(target)
+    return owned.select("partition", "offset", "ActivityDate", "candidates", "Id", "adds_day")
+
+
+def recover_unnamed_messages(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Owners of quarantined messages that lack a user id, whose days join a fresh clean layer."""
+    root = work_folder(spark, "batch-layers")
+    write_clean_layer(spark, lake_dir, root)
+    return recover_into_clean_layer(spark, lake_dir, root)
+
+
 def daily_kpis_batch(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Daily KPIs with the stream wellness score, computed in batch from the clean rows."""
     return kpis.daily_kpis(inputs.clean_rows(spark, lake_dir))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitlake.operators import kpis, mart, reports
-from fitlake.plans import inputs
+from fitlake.operators import habits, kpis, mart, reports
+from fitlake.plans import feed, inputs
 
 
 def sleep_efficiency(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -57,3 +57,13 @@ def segment_transitions(spark: SparkSession, lake_dir: str) -> DataFrame:
 def user_retention_cohorts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Users by first-seen week of clean rows, and the share of each cohort active in each later week."""
     return reports.retention_cohorts(inputs.clean_rows(spark, lake_dir))
+
+
+def tracking_adherence(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How steadily each user wears the device: worn, unworn and missing days, longest break, days silent."""
+    return habits.tracking_adherence(feed.dedup_user_day(spark, lake_dir))
+
+
+def unusual_activity_days(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Days on which a user moved far more or far less than in the four weeks before."""
+    return habits.unusual_days(inputs.clean_rows(spark, lake_dir))

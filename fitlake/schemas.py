@@ -108,6 +108,11 @@ FEED_HEALTH = _struct(
     ]
 )
 
+# Stretches without a message of a user; no end while they last.
+SILENCES = _struct(
+    [("Id", T.StringType()), ("silent_from", T.TimestampType()), ("silent_until", T.TimestampType()), ("hours", T.DoubleType())]
+)
+
 # Quarantine of messages that fail validation.
 REJECTS = _struct(
     [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from fitlake.operators import feed_quality
-from fitlake.schemas import BRONZE, FEED_HEALTH, GOLD, REJECTS, SILVER
+from fitlake.schemas import BRONZE, FEED_HEALTH, GOLD, REJECTS, SILENCES, SILVER
 from fitlake.session import work_folder
 from fitlake.sources.lake import read_folder
 from fitlake.sources.feed import envelope_stream, feed_batch, lake_feed_stream, write_in_broker_order
@@ -91,6 +91,14 @@ def feed_hourly_health(spark: SparkSession, lake_dir: str) -> DataFrame:
     return SnapshotStore(spark, f"{root}/hours").read(FEED_HEALTH)
 
 
+def sync_silences(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Users whose device did not sync for over three days, and since when, kept current as a stream."""
+    root = work_folder(spark, "sync-silences")
+    query = layers.start_sync_silences(lake_feed_stream(spark, lake_dir), f"{root}/silences", f"{root}/_checkpoint")
+    await_all(spark, [query])
+    return SnapshotStore(spark, f"{root}/silences").read(SILENCES)
+
+
 def stream_gold(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The last complete KPI snapshot after streaming the whole feed through all layers.
 
