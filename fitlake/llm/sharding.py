@@ -12,6 +12,8 @@ neighbours) and cut into shards of near-equal bytes. The order is never built in
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from fitlake.llm.common import saved
 
 #: A group of equal keys stays in one shard if it holds no more than this share of a shard.
 WHOLE_GROUP = 0.01
+RANGES, RANGE_ROWS = 256, 1_000_000  # least number of ranges; mean rows of a range in larger tables
+RANGE_SAMPLE = 64  # keys drawn for each range
 
 
 def _draw(seed: int, *cols: str) -> Column:
@@ -26,17 +30,26 @@ def _draw(seed: int, *cols: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 30)) / float(1 << 30)
 
 
-def _splitters(rows: DataFrame, total: int, ranges: int, sample_rows: int) -> list[int]:
-    """Boundaries between ranges of about equal bytes, from about `sample_rows` drawn keys."""
-    drawn = rows.filter(_draw(1, "key", "tie") < F.col("size") * (sample_rows / total))
+def _splitters(rows: DataFrame, total: int, ranges: int) -> list[int]:
+    """Boundaries between ranges of about equal bytes, from about RANGE_SAMPLE drawn keys for each."""
+    drawn = rows.filter(_draw(1, "key", "tie") < F.col("size") * (RANGE_SAMPLE * ranges / total))
     cuts = [i / ranges for i in range(1, ranges)]
     found = drawn.agg(F.percentile_approx("key", cuts, 10 * ranges).alias("cuts")).first()["cuts"]
     return sorted(set(found or []))
 
 
-def shard_by_size(
-    rows: DataFrame, group: Column, size: Column, shards: int = 16, ranges: int = 256, sample_rows: int = 16_384
-) -> DataFrame:
+def _range_of(key: Column, cuts: list[int]) -> Column:
+    """How many of the ascending boundaries are at most `key`, found in two steps of about their root each."""
+    width = isqrt(len(cuts)) + 1
+    blocks = [F.array(*map(F.lit, cuts[at : at + width])) for at in range(0, len(cuts), width)]
+    if not blocks:
+        return F.lit(0)
+    upto = lambda array: F.size(F.filter(array, lambda cut: cut <= key))
+    block = upto(F.array(*map(F.lit, cuts[::width]))) - 1
+    return F.when(block < 0, 0).otherwise(block * width + upto(F.get(F.array(*blocks), block)))
+
+
+def shard_by_size(rows: DataFrame, group: Column, size: Column, shards: int = 16) -> DataFrame:
     """`rows` with `shard` (0 to shards - 1) and `slot` (gapless from 0 within the shard).
 
     Shards hold near-equal sums of `size`, apart by no more than about one row and
@@ -54,9 +67,8 @@ def shard_by_size(
         ).withColumn("tie", F.xxhash64("row"))
     )
     total, count = keyed.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    cuts = _splitters(keyed, max(total, 1), ranges, sample_rows)
-    at = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col("key"))) if cuts else F.lit(0)
-    ranged = keyed.withColumn("range", at)
+    cuts = _splitters(keyed, max(total, 1), max(RANGES, count // RANGE_ROWS))
+    ranged = keyed.withColumn("range", _range_of(F.col("key"), cuts))
 
     # A range that came out overfull is divided by group, a group that is overfull itself by row.
     # Both lists are short: each entry stands for more than four mean ranges of rows.
