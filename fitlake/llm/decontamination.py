@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitlake.llm.common import saved
+
 #: Bytes that separate words: all ASCII characters but letters and digits.
 SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 SHINGLE = 5  # words
@@ -155,8 +157,8 @@ class ItemIndex:
         return len(self.shingles[item] & shingles(passage)) / len(self.shingles[item])
 
 
-def indexes(benchmark: DataFrame, id_col: str, text_col: str) -> list[ItemIndex]:
-    """Indexes of up to INDEX_ITEMS distinct items each, that together hold the benchmark.
+def item_groups(benchmark: DataFrame, id_col: str, text_col: str) -> list[DataFrame]:
+    """The benchmark's distinct items in groups of about INDEX_ITEMS, one for each index.
 
     Null ids, and null texts or those without words, can't be found and are left out.
     """
@@ -164,7 +166,12 @@ def indexes(benchmark: DataFrame, id_col: str, text_col: str) -> list[ItemIndex]
     items = items.groupBy("id", "text").count()
     groups = -(-items.count() // INDEX_ITEMS)
     group = F.pmod(F.xxhash64("id", "text"), F.lit(max(groups, 1)))
-    return [ItemIndex([(r["id"], r["text"]) for r in items.filter(group == g).collect()]) for g in range(groups)]
+    return [items.filter(group == g) for g in range(groups)]
+
+
+def index_of(items: DataFrame) -> ItemIndex:
+    """The index of one group of items, built by the Spark driver."""
+    return ItemIndex([(r["id"], r["text"]) for r in items.collect()])
 
 
 def leaks(text: Column, index: ItemIndex) -> Column:
@@ -180,13 +187,14 @@ def leaks(text: Column, index: ItemIndex) -> Column:
 def leaked_items(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFrame, item_col: str, item_text: str) -> DataFrame:
     """The id of every text with each benchmark item it holds: item_id, score, overlap.
 
-    Clean, null and empty texts have no row; repeated texts have theirs each.
+    Clean, null and empty texts have no row; repeated texts have theirs each. What one index finds is
+    stored before the next one is built, so only one is in memory at a time.
     """
-    found = None
-    for index in indexes(benchmark, item_col, item_text):
-        part = docs.select(F.col(id_col), F.explode(leaks(F.col(text_col), index)).alias("leak")).select(
-            id_col, "leak.*"
-        )
+    found, groups = None, item_groups(benchmark, item_col, item_text)
+    for nth, items in enumerate(groups, 1):
+        leak = F.explode(leaks(F.col(text_col), index_of(items))).alias("leak")
+        part = docs.select(F.col(id_col), leak).select(id_col, "leak.*")
+        part = part if nth == len(groups) else saved(part)
         found = part if found is None else found.union(part)
     if found is None:
         nothing = F.lit(None).cast("double")
@@ -197,7 +205,12 @@ def leaked_items(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFra
 
 
 def without_leaks(docs: DataFrame, text_col: str, benchmark: DataFrame, item_col: str, item_text: str) -> DataFrame:
-    """The rows of `docs`, all columns as they are, whose text holds no benchmark item."""
-    for index in indexes(benchmark, item_col, item_text):
-        docs = docs.filter(F.size(leaks(F.col(text_col), index)) == 0)
+    """The rows of `docs`, all columns as they are, whose text holds no benchmark item.
+
+    The rows that one index leaves are stored before the next one is built.
+    """
+    groups = item_groups(benchmark, item_col, item_text)
+    for nth, items in enumerate(groups, 1):
+        docs = docs.filter(F.size(leaks(F.col(text_col), index_of(items))) == 0)
+        docs = docs if nth == len(groups) else saved(docs)
     return docs

@@ -138,6 +138,24 @@ def test_first_words_are_divided_over_shards(spark, tmp_path, monkeypatch):
     assert scores() == pytest.approx(whole, rel=1e-3)
 
 
+def test_a_large_benchmark_takes_several_indexes(spark, monkeypatch):
+    items = [f"What is the name of river number {i}? It is the winding w{i} of the north." for i in range(9)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    docs = spark.createDataFrame([(i, f"Before it. {t} After it.") for i, t in enumerate(items)] + [(99, "clean"), (100, None)], "doc_id bigint, text string")
+    found = lambda: sorted(map(tuple, decontamination.leaked_items(docs, "doc_id", "text", benchmark, "item_id", "text").select("doc_id", "item_id").collect()))
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 4)
+    assert len(decontamination.item_groups(benchmark, "item_id", "text")) == 3
+    assert found() == [(i, i) for i in range(9)]
+    left = decontamination.without_leaks(docs, "text", benchmark, "item_id", "text")
+    assert sorted(r["doc_id"] for r in left.collect()) == [99, 100]
+
+
+@pytest.mark.parametrize("cuts", [[], [5], [-7, 0, 3, 9], list(range(-50, 50, 3))])
+def test_ranges_are_counted_boundaries(spark, cuts):
+    rows = spark.range(-60, 60).select("id", sharding._range_of(F.col("id"), cuts).alias("range")).collect()
+    assert all(r["range"] == sum(cut <= r["id"] for cut in cuts) for r in rows)
+
+
 def test_shards_are_even_gapless_and_keep_small_groups_together(spark):
     rows = [(i, f"text {i % 2500}", 50 + i % 97) for i in range(4000)] + [(i, "hot", 60) for i in range(4000, 6000)]
     rows += [(None, None, None)]
