@@ -193,24 +193,28 @@ def _links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     placed = nodes.select("node", F.explode("bands").alias("key"))
     shared = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     entries = saved(placed.join(shared, "key"))
-    company = saved(entries.groupBy("node").agg(F.sum("n").alias("company")))
-    sets = saved(_sets(docs, nodes.join(company, "node", "left_semi").select("node", "least", "digest")))
+    company = entries.groupBy("node").agg(F.sum("n").alias("company"))
+    placed_together = saved(nodes.join(company, "node"))  # the others link with nothing
+    sets = saved(_sets(docs, placed_together))
     pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
 
-    met = entries.join(company, "node").groupBy("key").agg(F.max(F.struct("company", "node")).alias("most"))
+    met = entries.join(placed_together.select("node", "company"), "node").groupBy("key").agg(F.max(F.struct("company", "node")).alias("most"))
     first = entries.join(met, "key").select("node", F.col("most.node").alias("other")).where("node != other").select(*pair).distinct()
-    links = saved(_verified(first, nodes, sets))
+    links = saved(_verified(first, placed_together, sets))
 
     # Buckets whose nodes are still in different groups, the large ones in blocks: each two blocks meet once.
+    # Only their nodes get their signatures and sets beside them.
     grouped = entries.join(components(links), "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    sized = grouped.join(nodes.select("node", "n_shingles", "signature", "bands"), "node")
+    sized = grouped.join(placed_together.select("node", "n_shingles"), "node")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     apart = sized.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), blocks).where("low != high")
+    undecided = grouped.join(apart.select("key", "blocks"), "key")
     own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
     dealt = (
-        sized.join(apart.select("key", "blocks"), "key").join(sets, "node")
+        undecided.join(placed_together.select("node", "signature", "bands").join(sets, "node"), "node")
         .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .groupBy("key", F.least("own", other).alias("one"), F.greatest("own", other).alias("two"))
+        .select("key", "node", "root", "signature", "bands", "members", F.least("own", other).alias("one"), F.greatest("own", other).alias("two"))
+        .groupBy("key", "one", "two")
     )
     return saved(links.union(dealt.applyInPandas(links_between_groups, "a bigint, b bigint")))
 
