@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +29,9 @@ from fitlake.llm.common import saved
 
 CHUNK_CHARS = 6_000_000  # characters of texts that share their pairs; a longer text is its own chunk
 ENCODED_CHARS = 400_000  # characters of texts whose tokens are held as objects at a time
+KNOWN_CHARS = 3_000_000  # characters of words whose tokens a task remembers
+#: Where a space follows a visible ASCII character. No byte-level token spans such a place.
+WORD_START = re.compile("(?<=[!-~])(?= )")
 
 CHUNK = (
     "chunk string, ids array<string>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, groups_sha256 array<string>, "
@@ -65,6 +70,8 @@ class Tokenizers:
 
         self.first = Tokenizer.from_str(byte_level.decode())
         self.first.encode_special_tokens = True  # their names within a text are plain text
+        self.known: dict[str, bytes] = {}
+        self.known_chars = 0
         self.second = SentencePieceProcessor(model_proto=pieces)
         known = {c: b for b, c in byte_characters().items()}
         names = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
@@ -75,14 +82,25 @@ class Tokenizers:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
 
+    def _byte_level(self, texts: list[str]) -> list[np.ndarray]:
+        """The byte-level ids of each text. Each word is encoded once and then remembered."""
+        split = [WORD_START.split(t) for t in texts]
+        if self.known_chars > KNOWN_CHARS:
+            self.known, self.known_chars = {}, 0
+        new = list(set().union(*split).difference(self.known))
+        encoded = self.first.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((word, array("q", e.ids).tobytes()) for word, e in zip(new, encoded))
+        self.known_chars += sum(map(len, new))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int64) for words in split]
+
     def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Both sides' ids of each text; none where a side does not give back a space and the text."""
         a, b = [], []
         known = [t for t in texts if t]
-        firsts = iter(self.first.encode_batch_fast([" " + t for t in known], add_special_tokens=False))
+        firsts = iter(self._byte_level([" " + t for t in known]))
         seconds = iter(self.second.encode(known, num_threads=1) if known else [])
         for text in texts:
-            ids = [np.array(i, dtype=np.int64) for i in (next(firsts).ids, next(seconds))] if text else None
+            ids = [next(firsts), np.array(next(seconds), dtype=np.int64)] if text else None
             whole = b" " + text.encode("utf-8", "surrogatepass") if text else b""
             fits = text and all(b"".join(side.tokens[i]) == whole for side, i in zip((self.a, self.b), ids))
             a.append(ids[0] if fits else np.empty(0, dtype=np.int64))

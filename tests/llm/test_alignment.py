@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -55,3 +56,24 @@ def test_alignment_equals_a_comparison_of_ranges(spark, files, monkeypatch):
     assert sum(n[0] > 0 for n in expected.values()) >= 8
     assert alignment.align_tokenizers(df, "doc_id", "text", files).where("doc_id IS NULL").first().n_a == 1
     assert alignment.align_tokenizers(df.where(F.lit(False)), "doc_id", "text", files).count() == 0
+
+
+def test_words_are_encoded_once_and_as_within_their_texts(files, monkeypatch):
+    monkeypatch.setattr(alignment, "KNOWN_CHARS", 3000)
+    both, pick = alignment.Tokenizers(*files), random.Random(3)
+    parts = [" ", "  ", "\n", "\t ", "\x1c", "\x85", "\u00a0", "\u3000", "it's", "'ll", "word", "Word", "é", "漢字", "12", "½", "...", "<|endoftext|>", "🙂", "\u0308"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(1, 30))) for _ in range(2000)]  # made up for the test
+    whole = [e.ids for e in both.first.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+    assert [ids.tolist() for start in range(0, 2000, 100) for ids in both._byte_level([" " + t for t in texts[start : start + 100]])] == whole
+
+    class Counted:
+        words: list[str] = []
+
+        def encode_batch_fast(self, words, **options):
+            self.words += words
+            return first.encode_batch_fast(words, **options)
+
+    first, both.first, both.known = both.first, Counted(), {}
+    both.encode(["one two one two", "one two"])
+    both.encode(["two one"])
+    assert sorted(Counted.words) == [" one", " two"]
