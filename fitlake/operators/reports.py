@@ -155,10 +155,13 @@ def sleep_next_day_activity(sleep_totals: DataFrame, clean: DataFrame) -> DataFr
 
     A night is the sleep total of day d; it pairs with the clean row of day d + 1. Both
     inputs are unique on user and day, so the equi-join pairs each night once.
+
+    The join sorts and merges: both sides grow with the users' days, and their files are so
+    much smaller than their rows that a side taken for small could fill a task's memory.
     """
-    nights = sleep_totals.select("Id", F.col("ActivityDate").alias("_night"), "TotalMinutesAsleep")
-    days = clean.select("Id", F.date_sub(F.col("ActivityDate"), 1).alias("_night"), "TotalSteps")
-    pairs = nights.join(days, ["Id", "_night"])
+    nights = sleep_totals.select("Id", F.date_add(F.col("ActivityDate"), 1).alias("ActivityDate"), "TotalMinutesAsleep")
+    days = clean.select("Id", "ActivityDate", "TotalSteps")
+    pairs = days.join(nights.hint("merge"), ["Id", "ActivityDate"])
     return pairs.groupBy("Id").agg(
         F.count(F.lit(1)).alias("nights"),
         pearson("TotalMinutesAsleep", "TotalSteps").alias("correlation"),

@@ -57,6 +57,15 @@ def test_sleep_pairs_with_next_day(spark):
     assert rows["b"].nights == 1 and rows["b"].correlation is None
 
 
+def test_sleep_and_next_days_are_not_held_whole_by_a_task(spark):
+    sleep = spark.createDataFrame([("a", dt.date(2024, 1, 1), 400)], "Id string, ActivityDate date, TotalMinutesAsleep bigint")
+    clean = spark.createDataFrame([("a", dt.date(2024, 1, 2), 8000)], "Id string, ActivityDate date, TotalSteps int")
+    found = reports.sleep_next_day_activity(sleep, clean)
+    assert found.count() == 1
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_weekly_trend_and_segment_transitions(spark):
     rows = [
         ("a", dt.date(2024, 1, 1), 4000),  # Monday, week of 2024-01-01
